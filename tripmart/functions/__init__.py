@@ -1,6 +1,7 @@
 """Column expressions and join helpers shared by the operators."""
 
 from tripmart.functions.columns import (
+    cents,
     file_fleet,
     file_month,
     file_name,
@@ -9,6 +10,7 @@ from tripmart.functions.columns import (
     money,
     nan_to_null,
     pct_half_up,
+    quotient_half_up,
     ratio,
     round_half_up,
     surrogate_key,
@@ -20,6 +22,7 @@ from tripmart.functions.columns import (
 from tripmart.functions.joins import bounded_broadcast
 
 __all__ = [
+    "cents",
     "bounded_broadcast",
     "file_fleet",
     "file_month",
@@ -29,6 +32,7 @@ __all__ = [
     "money",
     "nan_to_null",
     "pct_half_up",
+    "quotient_half_up",
     "ratio",
     "round_half_up",
     "surrogate_key",

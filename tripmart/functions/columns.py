@@ -108,3 +108,23 @@ def pct_half_up(num: str | Column, den: str | Column, places: int, precision: in
     d = _col(den).cast("decimal(38,0)")
     scaled = F.floor((n * (200 * scale) + d) / (d * 2))
     return F.when(d > 0, (scaled / scale).cast(f"decimal({precision},{places})"))
+
+
+def cents(c: str | Column) -> Column:
+    """A decimal(…,2) amount as an exact whole number of hundredths."""
+    return (_col(c) * 100).cast("long")
+
+
+def quotient_half_up(num: str | Column, den: str | Column, places: int, scale_by: int = 1) -> Column:
+    """``num / den x scale_by`` for whole numbers, rounded half away from zero, exactly.
+
+    Returns a double carrying the rounded decimal value; null when ``den`` is
+    zero or null.  Integer arithmetic keeps ties exact (36.90 / 0.80 rounds to
+    46.13, where a double quotient would land just below the tie).
+    """
+    n = _col(num).cast("decimal(38,0)")
+    d = _col(den).cast("decimal(38,0)")
+    k = scale_by * 10 ** places
+    mag = F.floor((F.abs(n) * (2 * k) + F.abs(d)) / (F.abs(d) * 2))
+    signed = F.when(F.signum(n) * F.signum(d) < 0, -mag).otherwise(mag)
+    return F.when(d != 0, (signed.cast("decimal(38,0)") / k).cast("double"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import mean_of
+from tripmart.functions import cents, mean_of, quotient_half_up
 
 
 def fare_anomaly_zscore(fact: DataFrame, min_miles: float = 0.5, z: float = 3.0) -> DataFrame:
@@ -22,9 +22,11 @@ def fare_anomaly_zscore(fact: DataFrame, min_miles: float = 0.5, z: float = 3.0)
     such trip or no spread yields nothing.  The comparison uses unrounded
     values; ``fare_per_mile`` and the z-score are reported to two places.
     """
+    # Fare per mile from whole cents: the double quotient of two exact
+    # integers is correctly rounded, and the reported value is rounded exactly.
     base = fact.filter(F.col("trip_distance") >= min_miles).withColumn(
-        "fare_per_mile", F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double")
-    )
+        "fare_per_mile", cents("fare_amount").cast("double") / cents("trip_distance").cast("double")
+    ).withColumn("_fpm_2dp", quotient_half_up(cents("fare_amount"), cents("trip_distance"), 2))
     stats = base.groupBy("taxi_type").agg(
         F.avg("fare_per_mile").alias("_mean"), F.stddev_samp("fare_per_mile").alias("_sd")
     )
@@ -41,7 +43,7 @@ def fare_anomaly_zscore(fact: DataFrame, min_miles: float = 0.5, z: float = 3.0)
             "pu_location_id",
             "trip_distance",
             "fare_amount",
-            F.round("fare_per_mile", 2).alias("fare_per_mile"),
+            F.col("_fpm_2dp").alias("fare_per_mile"),
             F.round("_z", 2).alias("fare_per_mile_zscore"),
             "_z",
         )

@@ -22,7 +22,7 @@ EMPTY_CUTOFF = _dt.datetime(1900, 1, 1)
 
 def trip_surrogate_key(trips: DataFrame) -> DataFrame:
     """Adds ``trip_id``: MD5 of the nine identifying fields (file name included)."""
-    return trips.withColumn("trip_id", surrogate_key(*TRIP_KEY_FIELDS))
+    return trips.select(surrogate_key(*TRIP_KEY_FIELDS).alias("trip_id"), "*")
 
 
 def _winner_order() -> list[F.Column]:
