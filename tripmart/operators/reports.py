@@ -133,20 +133,17 @@ def fare_cbd_trend(monthly: DataFrame, fleet: str = "yellow") -> DataFrame:
     m = monthly.filter(F.col("taxi_type") == fleet).select(
         "month", "avg_fare", "avg_distance", (ratio("cbd_trips", "trips") * 100).alias("cbd_share_pct")
     )
-    ends = m.agg(
-        F.min_by("avg_fare", "month").alias("_f0"),
-        F.max_by("avg_fare", "month").alias("_f1"),
-        F.min_by("cbd_share_pct", "month").alias("_c0"),
-        F.max_by("cbd_share_pct", "month").alias("_c1"),
-    )
-    # One summary row: a bounded broadcast.
-    return m.crossJoin(F.broadcast(ends)).select(
+    # The fleet's months form one small window (one row per month).
+    span = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_fare, last_fare = F.first("avg_fare").over(span), F.last("avg_fare").over(span)
+    first_cbd, last_cbd = F.first("cbd_share_pct").over(span), F.last("cbd_share_pct").over(span)
+    return m.select(
         "month",
         "avg_fare",
         "avg_distance",
         "cbd_share_pct",
-        ((F.try_divide(F.col("_f1"), F.col("_f0")) - 1) * 100).alias("fare_change_pct"),
-        (F.col("_c1") - F.col("_c0")).alias("cbd_change_pts"),
+        ((F.try_divide(last_fare, first_fare) - 1) * 100).alias("fare_change_pct"),
+        (last_cbd - first_cbd).alias("cbd_change_pts"),
     )
 
 
@@ -219,17 +216,18 @@ def tip_by_fleet(cube: DataFrame) -> DataFrame:
 def tip_by_hour(cube: DataFrame, marked_fleet: str = "yellow") -> DataFrame:
     """Weighted tip percent per hour and fleet, marking the marked fleet's lowest and highest hour."""
     by_hour = cube.groupBy("pickup_hour", "taxi_type").agg(*_weighted_tip()).drop("trips")
-    ext = by_hour.filter((F.col("taxi_type") == marked_fleet) & F.col("avg_tip_pct").isNotNull()).agg(
-        F.min(F.struct("avg_tip_pct", "pickup_hour")).alias("lo"),
-        F.max(F.struct(F.col("avg_tip_pct"), (-F.col("pickup_hour")).alias("neg_hour"))).alias("hi"),
-    )
-    marked = F.col("taxi_type") == marked_fleet
-    return by_hour.crossJoin(F.broadcast(ext)).select(
+    # At most 24 hours per fleet: rank them within the fleet.
+    fleet = Window.partitionBy("taxi_type")
+    known = F.col("avg_tip_pct").isNotNull()
+    low = F.row_number().over(fleet.orderBy(F.col("avg_tip_pct").asc_nulls_last(), "pickup_hour"))
+    high = F.row_number().over(fleet.orderBy(F.col("avg_tip_pct").desc_nulls_last(), "pickup_hour"))
+    marked = (F.col("taxi_type") == marked_fleet) & known
+    return by_hour.select(
         "pickup_hour",
         "taxi_type",
         "avg_tip_pct",
-        F.coalesce(marked & (F.col("pickup_hour") == F.col("lo.pickup_hour")), F.lit(False)).alias("is_yellow_min"),
-        F.coalesce(marked & (F.col("pickup_hour") == -F.col("hi.neg_hour")), F.lit(False)).alias("is_yellow_max"),
+        (marked & (low == 1)).alias("is_yellow_min"),
+        (marked & (high == 1)).alias("is_yellow_max"),
     )
 
 

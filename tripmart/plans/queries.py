@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.models import features as _feat
+from tripmart.models import regression as _reg
 from tripmart.operators import analyses, checks, facts, reports
+from tripmart.plans import model_jobs as _jobs
 from tripmart.operators.quality import trip_metrics as _trip_metrics
 from tripmart.plans.layers import Warehouse, read_table
 from tripmart.plans.warehouse_jobs import WarehouseTables, data_tests as _data_tests, reconcile
@@ -276,3 +279,148 @@ def zero_tip_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.zero_tip_by_borough(w.fact, w.zones, by_borough)
 
 
+
+
+# ------------------------------------------------------------------ models
+
+
+
+def trip_feature_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.03) -> DataFrame:
+    """A stable 3% sample of fact trips with boroughs, month and weekday."""
+    w = Warehouse(spark, tables_dir)
+    return _feat.trip_feature_sample(w.fact, w.zones, fraction)
+
+
+def fare_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare model rows over every fact trip."""
+    w = Warehouse(spark, tables_dir)
+    return _jobs.fare_rows(w.fact, w.zones)
+
+
+def tip_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tip model rows over every card fact trip."""
+    w = Warehouse(spark, tables_dir)
+    return _jobs.tip_rows(w.fact, w.zones)
+
+
+def time_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare model rows labelled train or test at 2025-11-01."""
+    return _feat.time_split(fare_training_set(spark, tables_dir)).select("trip_id", "pickup_date", "split")
+
+
+def _fare_split(spark: SparkSession, tables_dir: str, label: str = "fare_amount"):
+    rows = fare_training_set(spark, tables_dir) if label == "fare_amount" else tip_training_set(spark, tables_dir)
+    numeric = _feat.FARE_NUMERIC if label == "fare_amount" else _feat.TIP_NUMERIC
+    return _jobs.split_design(rows, numeric)
+
+
+def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fare design in long form: one row per trip and feature."""
+    rows = _feat.time_split(fare_training_set(spark, tables_dir))
+    design = _feat.OneHotDesign.fit(rows.filter("split = 'train'"), _feat.FARE_NUMERIC, _feat.FARE_CATEGORICAL)
+    return design.long_form(rows)
+
+
+def mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare test rows predicted with the training mean."""
+    train, test, _ = _fare_split(spark, tables_dir)
+    return _reg.mean_baseline(train, test, "fare_amount")
+
+
+def linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare test rows scored by exact least squares on the one-hot design."""
+    train, test, design = _fare_split(spark, tables_dir)
+    return _reg.linear_model(train, test, design, "fare_amount")[0]
+
+
+def fare_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare test rows scored by boosted trees (400 rounds, depth 7)."""
+    train, test, design = _fare_split(spark, tables_dir)
+    model = _reg.fit_gbt(train, design, "fare_amount", _reg.FARE_GBT)
+    return _reg.score_gbt(model, test, design, "fare_amount")
+
+
+def tip_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tip-percent test rows scored by boosted trees (300 rounds, depth 6)."""
+    train, test, design = _fare_split(spark, tables_dir, "tip_pct")
+    model = _reg.fit_gbt(train, design, "tip_pct", _reg.TIP_GBT)
+    return _reg.score_gbt(model, test, design, "tip_pct")
+
+
+def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test scorecard of the fare mean and linear models."""
+    train, test, design = _fare_split(spark, tables_dir)
+    return _reg.regression_metrics(
+        {
+            "mean": _reg.mean_baseline(train, test, "fare_amount"),
+            "linear": _reg.linear_model(train, test, design, "fare_amount")[0],
+        }
+    )
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top importances of the fare and tip boosted models and all six of the demand model."""
+    w = Warehouse(spark, tables_dir)
+    out = []
+    for label, numeric, params, name in (
+        ("fare_amount", _feat.FARE_NUMERIC, _reg.FARE_GBT, "fare_gbt"),
+        ("tip_pct", _feat.TIP_NUMERIC, _reg.TIP_GBT, "tip_gbt"),
+    ):
+        train, _, design = _fare_split(spark, tables_dir, label)
+        model = _reg.fit_gbt(train, design, label, params)
+        out.append(_reg.feature_importance(model, design.names, 12, name))
+    series = _feat.daily_demand_series(w.daily_zone)
+    out.append(_jobs.demand_gbt_forecast(_feat.demand_features(series)).importances)
+    return out[0].unionByName(out[1]).unionByName(out[2])
+
+
+def predicted_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable 3000-row sample of linear fare predictions."""
+    return _reg.predicted_vs_actual(linear_model(spark, tables_dir))
+
+
+def residual_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear fare predictions more than three residual deviations off."""
+    return _reg.residual_anomalies(linear_model(spark, tables_dir))
+
+
+def residual_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """80-bin histogram of linear fare residuals."""
+    return _reg.residual_histogram(linear_model(spark, tables_dir))
+
+
+def daily_demand_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow trips per day of 2025, failing on a gap."""
+    return _feat.daily_demand_series(Warehouse(spark, tables_dir).daily_zone)
+
+
+def demand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag and trailing-mean features of the yellow daily series."""
+    return _feat.demand_features(daily_demand_series(spark, tables_dir))
+
+
+def seasonal_naive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-weekday-last-week forecast for November and December."""
+    return _jobs.seasonal_naive_forecast(demand_features(spark, tables_dir))
+
+
+def demand_gbt_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted one-day-ahead forecast beside the naive one."""
+    return _jobs.demand_gbt_forecast(demand_features(spark, tables_dir)).daily
+
+
+def fare_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare scorecard: mean, linear and boosted trees."""
+    w = Warehouse(spark, tables_dir)
+    return _jobs.fare_model_job(w.fact, w.zones).metrics
+
+
+def tip_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tip-percent scorecard: mean, linear and boosted trees."""
+    w = Warehouse(spark, tables_dir)
+    return _jobs.tip_model_job(w.fact, w.zones).metrics
+
+
+def demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily yellow demand scorecard: seasonal naive and boosted trees."""
+    return _jobs.demand_gbt_forecast(demand_features(spark, tables_dir)).metrics
