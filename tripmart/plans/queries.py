@@ -424,3 +424,88 @@ def tip_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily yellow demand scorecard: seasonal naive and boosted trees."""
     return _jobs.demand_gbt_forecast(demand_features(spark, tables_dir)).metrics
+
+
+# ------------------------------------------------------------------ jobs
+
+
+def load_month_raw(spark: SparkSession, tables_dir: str, fleet: str = "both", month: str | None = None) -> DataFrame:
+    """Load every delivered file of the fleet(s) into a new raw table; rows per file."""
+    from tripmart.session import new_output_dir
+    from tripmart.sources.raw import load_month_raw as _load
+
+    w = Warehouse(spark, tables_dir)
+    root = new_output_dir(spark, "raw")
+    fleets = ("yellow", "green") if fleet == "both" else (fleet,)
+    out = None
+    for f in fleets:
+        part = _load(spark, w.trips(f), w.deliveries, root, f, month)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def reload_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all files, then reload the most recently delivered accepted file twice.
+
+    The second reload shows the load is idempotent: the same row count.
+    """
+    from tripmart.session import new_output_dir
+    from tripmart.sources.raw import load_month_raw as _load
+    from tripmart.sources.raw import reload_source_file as _reload
+
+    w = Warehouse(spark, tables_dir)
+    root = new_output_dir(spark, "raw")
+    latest = (
+        _deliveries.with_header_check(w.deliveries)
+        .filter("accepted")
+        .orderBy(F.col("delivered_at").desc(), F.col("delivery_id").desc())
+        .select("delivery_id", "fleet")
+        .first()
+    )
+    fleet = latest["fleet"]
+    _load(spark, w.trips(fleet), w.deliveries, root, fleet).collect()
+    _reload(spark, w.trips(fleet), w.deliveries, root, latest["delivery_id"]).collect()
+    return _reload(spark, w.trips(fleet), w.deliveries, root, latest["delivery_id"])
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the eight warehouse tables into a new folder; table row counts."""
+    from tripmart.plans.warehouse_jobs import build_warehouse as _build
+    from tripmart.session import new_output_dir
+
+    w = Warehouse(spark, tables_dir)
+    summary, _ = _build(spark, w.raw("yellow"), w.raw("green"), w.zone_lookup, new_output_dir(spark, "warehouse"))
+    return summary
+
+
+def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay 2025 month by month into a new folder; table row counts per month."""
+    from tripmart.plans.backfill import monthly_backfill as _backfill
+    from tripmart.session import new_output_dir
+
+    w = Warehouse(spark, tables_dir)
+    counts, _ = _backfill(
+        spark, {"yellow": w.trips("yellow"), "green": w.trips("green")}, w.deliveries, w.zone_lookup,
+        new_output_dir(spark, "backfill"),
+    )
+    return counts
+
+
+def fact_trips_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after appending 2025 month by month with the strict pickup cutoff."""
+    from tripmart.plans.backfill import monthly_backfill as _backfill
+    from tripmart.plans.warehouse_jobs import read_fact
+    from tripmart.session import new_output_dir
+
+    w = Warehouse(spark, tables_dir)
+    out = new_output_dir(spark, "backfill")
+    _backfill(spark, {"yellow": w.trips("yellow"), "green": w.trips("green")}, w.deliveries, w.zone_lookup, out)
+    return read_fact(spark, f"{out}/warehouse/fact_trips")
+
+
+def economics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report table in one long result."""
+    from tripmart.plans.report import economics_report as _report
+
+    w = Warehouse(spark, tables_dir)
+    return _report(w.fact, w.zones, w.daily_zone, w.hourly_demand, w.dq_summary, w.dq_reasons)

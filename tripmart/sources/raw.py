@@ -227,6 +227,7 @@ def _load(spark: SparkSession, trips: DataFrame, current: DataFrame, raw_root: s
     else:
         loads = loads.withColumn("rows_loaded", F.lit(None).cast("bigint"))
     loads = loads.withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)).cast("bigint"))
+    loads = loads.select([f.name for f in _LOG_SCHEMA.fields])
     loads = spark.createDataFrame(loads.collect(), _LOG_SCHEMA) if ids else spark.createDataFrame([], _LOG_SCHEMA)
     _append_log(spark, loads, raw_root, fleet)
     current.unpersist()
