@@ -38,16 +38,20 @@ def dedupe_trips(keyed_valid: DataFrame) -> DataFrame:
     return keyed_valid.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def _fact_columns(trips: DataFrame) -> DataFrame:
+def _fact_columns(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return trips.withColumn("pickup_date", F.to_date("pickup_datetime")).withColumn(
         "pickup_hour", F.hour("pickup_datetime").cast("int")
-    ).select(*FACT_COLUMNS)
+    ).select(*FACT_COLUMNS, *keep)
 
 
-def fact_trips(flagged: DataFrame) -> DataFrame:
-    """Full rebuild: valid rows only, keyed, deduplicated, with pickup date and hour."""
+def fact_trips(flagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Full rebuild: valid rows only, keyed, deduplicated, with pickup date and hour.
+
+    ``keep`` names extra columns of the kept row to carry along (for example
+    ``source_file`` for lineage reports); the fact table itself has none.
+    """
     valid = trip_surrogate_key(flagged.filter(F.col("is_valid_trip")))
-    return _fact_columns(dedupe_trips(valid))
+    return _fact_columns(dedupe_trips(valid), keep)
 
 
 def fact_cutoff(existing: DataFrame) -> _dt.datetime:
@@ -56,10 +60,10 @@ def fact_cutoff(existing: DataFrame) -> _dt.datetime:
     return EMPTY_CUTOFF if latest is None else latest
 
 
-def new_fact_rows(flagged: DataFrame, cutoff: _dt.datetime) -> DataFrame:
+def new_fact_rows(flagged: DataFrame, cutoff: _dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows of a batch picked up strictly after ``cutoff``."""
     batch = flagged.filter(F.col("pickup_datetime") > F.lit(cutoff).cast("timestamp_ntz"))
-    return fact_trips(batch)
+    return fact_trips(batch, keep)
 
 
 def fact_trips_incremental(existing: DataFrame, flagged: DataFrame) -> DataFrame:

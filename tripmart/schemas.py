@@ -205,3 +205,31 @@ KEY_NULL_SENTINEL = "_dbt_utils_surrogate_key_null_"
 
 # Payment type labels of the payment mix report; other codes stay unlabelled.
 PAYMENT_LABELS = {1: "Credit card", 2: "Cash", 3: "No charge", 4: "Dispute", 5: "Unknown"}
+
+# Type each source column is read as, whatever physical type a file used.
+SOURCE_TYPES = {
+    "VendorID": "int",
+    "tpep_pickup_datetime": "timestamp_ntz",
+    "tpep_dropoff_datetime": "timestamp_ntz",
+    "lpep_pickup_datetime": "timestamp_ntz",
+    "lpep_dropoff_datetime": "timestamp_ntz",
+    "passenger_count": "double",
+    "trip_distance": "double",
+    "RatecodeID": "double",
+    "store_and_fwd_flag": "string",
+    "PULocationID": "int",
+    "DOLocationID": "int",
+    "payment_type": "double",
+    "fare_amount": "double",
+    "extra": "double",
+    "mta_tax": "double",
+    "tip_amount": "double",
+    "tolls_amount": "double",
+    "improvement_surcharge": "double",
+    "total_amount": "double",
+    "congestion_surcharge": "double",
+    "Airport_fee": "double",
+    "cbd_congestion_fee": "double",
+    "ehail_fee": "double",
+    "trip_type": "double",
+}
