@@ -31,6 +31,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session's parallelism.
+
+    A Parquet file splits only at row-group boundaries, so one large file with
+    a single row group is read, staged and hashed by one task.  Below the
+    session's default parallelism the rows are redistributed round-robin (one
+    cheap shuffle of the raw rows); a scan of many files is left as it is.
+    Filters on the scan still push down below the redistribution.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 class Warehouse:
     """The warehouse layers derived from one folder of delivered tables."""
 
@@ -41,7 +54,7 @@ class Warehouse:
 
     # -- inputs
     def trips(self, fleet: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, TRIP_TABLES[fleet])
+        return spread(read_table(self.spark, self.tables_dir, TRIP_TABLES[fleet]))
 
     @cached_property
     def deliveries(self) -> DataFrame:
