@@ -46,6 +46,7 @@ def ingest_raw(rows: DataFrame, fleet: str, loaded_at: F.Column | None = None,
     ``keep`` pass through unchanged after the raw columns.
     """
     loaded_at = F.localtimestamp() if loaded_at is None else loaded_at
+    floating = {f.name for f in rows.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     out = []
     for src in SOURCE_COLUMNS[fleet]:
         name = RAW_RENAMES.get(src, src)
@@ -55,6 +56,8 @@ def ingest_raw(rows: DataFrame, fleet: str, loaded_at: F.Column | None = None,
             c = nan_to_null(c.cast("double"))
         elif typ == "string":
             c = F.when(c.cast("string") == "", F.lit(None).cast("string")).otherwise(c.cast("string"))
+        elif src in floating:
+            c = nan_to_null(c).cast(typ)
         else:
             c = c.cast(typ)
         out.append(c.alias(name))
