@@ -22,7 +22,7 @@ def _trips(spark, rows):
     schema = ", ".join(f"{c} {types.get(c, 'double')}" for c in YELLOW_SOURCE_COLUMNS) + ", source_file string, delivery_id bigint"
     t = dt.datetime(2025, 1, 5, 10)
     return spark.createDataFrame(
-        [tuple([1, t, t] + [1.0] * 4 + ["N", 1, 2, 1] + [1.0] * 10) + (f, d) for f, d in rows], schema
+        [tuple([1, t, t] + [1.0] * 3 + ["N", 1, 2, 1] + [1.0] * 10) + (f, d) for f, d in rows], schema
     )
 
 
