@@ -14,7 +14,8 @@ FROM (
                 mta_tax ASC NULLS FIRST, tip_pct ASC NULLS FIRST, tolls_amount ASC NULLS FIRST,
                 improvement_surcharge ASC NULLS FIRST, congestion_surcharge ASC NULLS FIRST,
                 airport_fee ASC NULLS FIRST, cbd_congestion_fee ASC NULLS FIRST, total_amount ASC NULLS FIRST,
-                is_cbd_trip ASC NULLS FIRST
+                is_cbd_trip ASC NULLS FIRST, rate_code_id ASC NULLS FIRST, store_and_fwd_flag ASC NULLS FIRST,
+                trip_type ASC NULLS FIRST, ehail_fee ASC NULLS FIRST
         ) AS rn
     FROM trip_surrogate_key
     WHERE is_valid_trip

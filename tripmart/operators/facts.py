@@ -28,7 +28,10 @@ def trip_surrogate_key(trips: DataFrame) -> DataFrame:
 def _winner_order() -> list[F.Column]:
     # Highest tip first, an unknown tip above every number; equal tips are
     # settled by the remaining output columns so the result is repeatable.
+    # The staged columns outside the fact table come last, so the whole kept
+    # row is determined, not only its fact columns.
     tie_break = [c for c in FACT_COLUMNS if c not in ("trip_id", "tip_amount", "pickup_date", "pickup_hour")]
+    tie_break += ["rate_code_id", "store_and_fwd_flag", "trip_type", "ehail_fee"]
     return [F.col("tip_amount").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_break]
 
 
