@@ -44,6 +44,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, spilling to disk) and compute it once.
+
+    Used where one query reads the same intermediate several times; a lost
+    block is recomputed from lineage.
+    """
+    df = df.persist()
+    df.count()
+    return df
+
+
 class Warehouse:
     """The warehouse layers derived from one folder of delivered tables."""
 

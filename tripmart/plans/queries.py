@@ -16,7 +16,7 @@ from tripmart.models import regression as _reg
 from tripmart.operators import analyses, checks, facts, reports
 from tripmart.plans import model_jobs as _jobs
 from tripmart.operators.quality import trip_metrics as _trip_metrics
-from tripmart.plans.layers import Warehouse, read_table
+from tripmart.plans.layers import Warehouse, materialize, read_table
 from tripmart.plans.warehouse_jobs import WarehouseTables, data_tests as _data_tests, reconcile
 from tripmart.sources import deliveries as _deliveries
 from tripmart.sources.raw import ingest_raw as _ingest_raw
@@ -181,6 +181,8 @@ def data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per fleet across raw, valid, rejected, fact and both marts."""
     w = Warehouse(spark, tables_dir)
+    w.flagged = materialize(w.flagged)
+    w.fact = materialize(w.fact)
     return reconcile(w.flagged, w.rejected, w.fact, w.daily_zone, w.hourly_demand)
 
 
@@ -508,4 +510,6 @@ def economics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripmart.plans.report import economics_report as _report
 
     w = Warehouse(spark, tables_dir)
+    w.flagged = materialize(w.flagged)
+    w.fact = materialize(w.fact)
     return _report(w.fact, w.zones, w.daily_zone, w.hourly_demand, w.dq_summary, w.dq_reasons)
