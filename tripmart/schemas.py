@@ -1,4 +1,4 @@
-"""Column contracts of the delivered trip files and of the raw table.
+"""Column layouts of the delivered trip files and of the raw table.
 
 The expected source columns are the header a monthly file must carry, in file
 order and with exact case.  A file whose header lacks any of them is refused.
