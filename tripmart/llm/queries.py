@@ -11,6 +11,7 @@ from tripmart.llm.decontamination import find_contamination
 from tripmart.llm.language_id import fit_language_model, identify_language
 from tripmart.llm.line_quality import fit_line_field, judge_quality
 from tripmart.llm.packing import pack_documents
+from tripmart.llm.pii import find_personal_data
 from tripmart.llm.secret_scan import find_secrets
 from tripmart.llm.token_files import token_index, write_token_files
 from tripmart.llm.tokens import read_definition
@@ -102,3 +103,10 @@ def tokenized_documents(spark: SparkSession, tables: str) -> DataFrame:
     path = new_output_dir(spark, "tokens")
     write_token_files(_table(spark, tables, "documents"), tokenizer_definition("word_bpe_49k"), path, end_id=1)
     return token_index(spark, path)
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in each document: counts per known form, their digest, and all spans."""
+    kinds = ("email", "ip", "card", "phone")
+    return find_personal_data(_table(spark, tables, "documents")).select(
+        "doc_id", *_span_counts(kinds), _base_digest(kinds).alias("base_sha256"), _span_text(F.col("spans")).alias("spans"))
