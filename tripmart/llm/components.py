@@ -41,6 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = small.filter("a != b").distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            least = edges.select("b", F.col("b").alias("component")).distinct()
+            return edges.union(least).toDF("node", "component")
         before = now
     raise RuntimeError(f"components did not settle in {MAX_STEPS} steps")

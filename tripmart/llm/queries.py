@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.decontamination import find_contamination
+from tripmart.llm.jaccard_join import similar_documents
 from tripmart.llm.language_id import fit_language_model, identify_language
 from tripmart.llm.line_quality import fit_line_field, judge_quality
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.pii import find_personal_data
 from tripmart.llm.secret_scan import find_secrets
+from tripmart.llm.suffix_dedup import remove_repeated
 from tripmart.llm.token_files import token_index, write_token_files
 from tripmart.llm.tokens import read_definition
 from tripmart.llm.url_filter import filter_urls
@@ -110,3 +112,16 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     kinds = ("email", "ip", "card", "phone")
     return find_personal_data(_table(spark, tables, "documents")).select(
         "doc_id", *_span_counts(kinds), _base_digest(kinds).alias("base_sha256"), _span_text(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return similar_documents(_table(spark, tables, "documents"), width=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur elsewhere too."""
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return remove_repeated(_table(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
