@@ -97,6 +97,11 @@ def mean_of(c: str | Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
 
 
+def _whole_quotient(num: Column, den: Column) -> Column:
+    """``num / den`` without the fraction; a decimal quotient would be rounded to six places first."""
+    return F.call_function("div", num, F.nullif(den, F.lit(0)))
+
+
 def pct_half_up(num: str | Column, den: str | Column, places: int, precision: int = 10) -> Column:
     """Exact ``num / den x 100`` of non-negative integer counts, rounded half up.
 
@@ -106,7 +111,7 @@ def pct_half_up(num: str | Column, den: str | Column, places: int, precision: in
     scale = 10 ** places
     n = _col(num).cast("decimal(38,0)")
     d = _col(den).cast("decimal(38,0)")
-    scaled = F.floor((n * (200 * scale) + d) / (d * 2))
+    scaled = _whole_quotient(n * (200 * scale) + d, d * 2)
     return F.when(d > 0, (scaled / scale).cast(f"decimal({precision},{places})"))
 
 
@@ -125,6 +130,6 @@ def quotient_half_up(num: str | Column, den: str | Column, places: int, scale_by
     n = _col(num).cast("decimal(38,0)")
     d = _col(den).cast("decimal(38,0)")
     k = scale_by * 10 ** places
-    mag = F.floor((F.abs(n) * (2 * k) + F.abs(d)) / (F.abs(d) * 2))
+    mag = _whole_quotient(F.abs(n) * (2 * k) + F.abs(d), F.abs(d) * 2)
     signed = F.when(F.signum(n) * F.signum(d) < 0, -mag).otherwise(mag)
-    return F.when(d != 0, (signed.cast("decimal(38,0)") / k).cast("double"))
+    return F.when(d != 0, (signed.cast("decimal(38,0)") / 10 ** places).cast("double"))

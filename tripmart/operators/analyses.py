@@ -15,6 +15,36 @@ from pyspark.sql import functions as F
 from tripmart.functions import cents, mean_of, quotient_half_up
 
 
+def _fare_scores(fact: DataFrame, min_miles: float) -> DataFrame:
+    """Trips of at least ``min_miles`` with ``_z``, the deviations of their fare per mile from the fleet's mean."""
+    # Fare per mile from whole cents: the double quotient of two exact
+    # integers is correctly rounded, and the reported value is rounded exactly.
+    base = fact.filter(F.col("trip_distance") >= min_miles).withColumn(
+        "fare_per_mile", cents("fare_amount").cast("double") / cents("trip_distance").cast("double"))
+    stats = base.groupBy("taxi_type").agg(
+        F.avg("fare_per_mile").alias("_mean"), F.stddev_samp("fare_per_mile").alias("_sd"))
+    # One row per fleet: a bounded broadcast.
+    return base.join(F.broadcast(stats), "taxi_type").withColumn(
+        "_z", F.when(F.col("_sd") > 0, (F.col("fare_per_mile") - F.col("_mean")) / F.col("_sd")))
+
+
+def fare_anomaly_by_zone(fact: DataFrame, zones: DataFrame, min_miles: float = 0.5, z: float = 3.0) -> DataFrame:
+    """Trips and fare-per-mile outliers per pickup zone and month, with the zone's share of both.
+
+    The outliers are those of ``fare_anomaly_zscore``.  They cluster in zones
+    whose share of outliers exceeds their share of trips.
+    """
+    counts = (_fare_scores(fact, min_miles)
+              .groupBy(F.trunc("pickup_date", "month").alias("month"), F.col("pu_location_id").alias("location_id"))
+              .agg(F.count("*").alias("trips"), F.count_if(F.abs("_z") > z).alias("anomalies")))
+    month = Window.partitionBy("month")  # one row per zone
+    share = lambda c: F.try_divide(F.col(c) * 100.0, F.sum(c).over(month))
+    return counts.join(zones.select("location_id", "borough", "zone"), "location_id", "left").select(
+        "month", "location_id", "borough", "zone", "trips", "anomalies",
+        (F.col("anomalies") * 100.0 / F.col("trips")).alias("anomaly_rate_pct"),
+        share("trips").alias("trip_share_pct"), share("anomalies").alias("anomaly_share_pct"))
+
+
 def fare_anomaly_zscore(fact: DataFrame, min_miles: float = 0.5, z: float = 3.0) -> DataFrame:
     """Trips whose fare per mile is more than ``z`` sample deviations from their fleet's mean.
 
@@ -22,20 +52,8 @@ def fare_anomaly_zscore(fact: DataFrame, min_miles: float = 0.5, z: float = 3.0)
     such trip or no spread yields nothing.  The comparison uses unrounded
     values; ``fare_per_mile`` and the z-score are reported to two places.
     """
-    # Fare per mile from whole cents: the double quotient of two exact
-    # integers is correctly rounded, and the reported value is rounded exactly.
-    base = fact.filter(F.col("trip_distance") >= min_miles).withColumn(
-        "fare_per_mile", cents("fare_amount").cast("double") / cents("trip_distance").cast("double")
-    ).withColumn("_fpm_2dp", quotient_half_up(cents("fare_amount"), cents("trip_distance"), 2))
-    stats = base.groupBy("taxi_type").agg(
-        F.avg("fare_per_mile").alias("_mean"), F.stddev_samp("fare_per_mile").alias("_sd")
-    )
-    # One row per fleet: a bounded broadcast.
-    scored = base.join(F.broadcast(stats), "taxi_type").withColumn(
-        "_z", F.try_divide(F.col("fare_per_mile") - F.col("_mean"), F.col("_sd"))
-    )
     return (
-        scored.filter((F.col("_sd") > 0) & (F.abs("_z") > z))
+        _fare_scores(fact, min_miles).filter(F.abs("_z") > z)
         .select(
             "trip_id",
             "taxi_type",
@@ -43,7 +61,7 @@ def fare_anomaly_zscore(fact: DataFrame, min_miles: float = 0.5, z: float = 3.0)
             "pu_location_id",
             "trip_distance",
             "fare_amount",
-            F.col("_fpm_2dp").alias("fare_per_mile"),
+            quotient_half_up(cents("fare_amount"), cents("trip_distance"), 2).alias("fare_per_mile"),
             F.round("_z", 2).alias("fare_per_mile_zscore"),
             "_z",
         )

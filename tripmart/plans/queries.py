@@ -8,6 +8,9 @@ result as a lazy DataFrame, with the operator's default parameters.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,11 @@ def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _deliveries.delivery_audit(w.deliveries, w.trips("yellow"), w.trips("green"))
 
 
+def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from each file's month end to its first and its current delivery."""
+    return _deliveries.delivery_latency(read_table(spark, tables_dir, "file_deliveries"))
+
+
 def profile_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, header length and each column's physical type per delivery."""
     w = Warehouse(spark, tables_dir)
@@ -194,6 +202,12 @@ def fare_anomaly_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.fare_anomaly_zscore(Warehouse(spark, tables_dir).fact)
 
 
+def fare_anomaly_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare-per-mile outliers per pickup zone and month, with each zone's share of them."""
+    w = Warehouse(spark, tables_dir)
+    return analyses.fare_anomaly_by_zone(w.fact, w.zones)
+
+
 def rolling_7day_demand_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trips per borough with the seven-observed-day mean."""
     w = Warehouse(spark, tables_dir)
@@ -362,18 +376,20 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top importances of the fare and tip boosted models and all six of the demand model."""
-    w = Warehouse(spark, tables_dir)
-    out = []
-    for label, numeric, params, name in (
-        ("fare_amount", _feat.FARE_NUMERIC, _reg.FARE_GBT, "fare_gbt"),
-        ("tip_pct", _feat.TIP_NUMERIC, _reg.TIP_GBT, "tip_gbt"),
-    ):
+
+    def trips(label: str, params: _reg.GbtParams, name: str) -> DataFrame:
         train, _, design = _fare_split(spark, tables_dir, label)
-        model = _reg.fit_gbt(train, design, label, params)
-        out.append(_reg.feature_importance(model, design.names, 12, name))
-    series = _feat.daily_demand_series(w.daily_zone)
-    out.append(_jobs.demand_gbt_forecast(_feat.demand_features(series)).importances)
-    return out[0].unionByName(out[1]).unionByName(out[2])
+        return _reg.feature_importance(_reg.fit_gbt(train, design, label, params), design.names, 12, name)
+
+    # Each training is a long chain of small jobs, so the three run side by side.
+    trainings = (
+        lambda: trips("fare_amount", _reg.FARE_GBT, "fare_gbt"),
+        lambda: trips("tip_pct", _reg.TIP_GBT, "tip_gbt"),
+        lambda: _jobs.demand_gbt_forecast(demand_features(spark, tables_dir)).importances,
+    )
+    with ThreadPoolExecutor(len(trainings)) as pool:
+        fare, tip, demand = [run.result() for run in [pool.submit(inheritable_thread_target(t)) for t in trainings]]
+    return fare.unionByName(tip).unionByName(demand)
 
 
 def predicted_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,6 +98,24 @@ def delivery_audit(deliveries: DataFrame, yellow: DataFrame, green: DataFrame) -
     )
 
 
+def delivery_latency(deliveries: DataFrame) -> DataFrame:
+    """Per file, the days from the end of its month to its first and its current delivery.
+
+    Refused deliveries count as deliveries but never as current.  A file name
+    without a ``yyyy-MM`` month has null days.  The fleet means leave nulls out.
+    """
+    month_end = F.when(F.col("month").rlike("^[0-9]{4}-(0[1-9]|1[0-2])$"),
+                       F.last_day(F.to_date(F.concat("month", F.lit("-01")))))
+    days = lambda landed: F.datediff(F.to_date(landed), month_end)
+    files = classify_deliveries(deliveries).groupBy("source_file", "fleet", "month").agg(
+        F.count("*").alias("deliveries"), F.min("delivered_at").alias("first"),
+        F.max(F.when(F.col("status") == "current", F.col("delivered_at"))).alias("current"),
+    ).select("source_file", "fleet", "month", "deliveries", days(F.col("first")).alias("first_days"),
+             days(F.col("current")).alias("current_days"))
+    fleet = Window.partitionBy("fleet")  # one row per file
+    return files.withColumns({f"fleet_avg_{c}": F.avg(c).over(fleet) for c in ("first_days", "current_days")})
+
+
 def profile_source_files(deliveries: DataFrame, yellow: DataFrame, green: DataFrame) -> DataFrame:
     """One row per delivery and header column: row count, header length and type."""
     counts = rows_per_delivery(yellow, green)

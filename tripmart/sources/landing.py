@@ -37,6 +37,10 @@ def latest_deliveries(deliveries: DataFrame, fleet: str = "both", month: str | N
     return d.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
 
 
+#: Spark's types for the physical types in the delivery log.
+_FILE_TYPES = {"int32": "int", "int64": "bigint", "double": "double", "string": "string", "timestamp[us]": "timestamp_ntz"}
+
+
 def scan_trip_files(spark: SparkSession, landing_root: str, deliveries: DataFrame, fleet: str = "both",
                     month: str | None = None) -> DataFrame:
     """Every row of every selected file's latest delivery, plus ``source_file``.
@@ -46,7 +50,7 @@ def scan_trip_files(spark: SparkSession, landing_root: str, deliveries: DataFram
     source columns, each read as one type.
     """
     selected = latest_deliveries(deliveries, fleet, month).select(
-        "delivery_id", "source_file", "fleet", "column_names"
+        "delivery_id", "source_file", "fleet", "column_names", "column_types"
     ).collect()
     if not selected:
         if month not in (None, "all"):
@@ -54,20 +58,21 @@ def scan_trip_files(spark: SparkSession, landing_root: str, deliveries: DataFram
         raise MissingMonthError(f"no {fleet} file delivered")
     groups: dict[tuple, list[str]] = {}
     for r in selected:
-        sig = (r["fleet"], tuple(r["column_names"]))
+        sig = (r["fleet"], tuple(zip(r["column_names"], r["column_types"])))
         groups.setdefault(sig, []).append(landing_path(landing_root, r["delivery_id"], r["source_file"]))
     fleets = FLEETS if fleet == "both" else (fleet,)
     wanted = [c for f in fleets for c in SOURCE_COLUMNS[f]]
     wanted = list(dict.fromkeys(wanted))
     out = None
     for (fl, header), paths in groups.items():
-        df = spark.read.parquet(*paths)
+        schema = ", ".join(f"`{name}` {_FILE_TYPES[kind]}" for name, kind in header)
+        df = spark.read.schema(schema).parquet(*paths)
         path = F.col("_metadata.file_path")
         cols = [
             F.regexp_extract(path, _PATH, 2).alias("source_file"),
             F.regexp_extract(path, _PATH, 1).cast("bigint").alias("delivery_id"),
         ]
-        cols += [F.col(c).cast(SOURCE_TYPES[c]).alias(c) for c in header if c in SOURCE_TYPES]
+        cols += [F.col(c).cast(SOURCE_TYPES[c]).alias(c) for c, _ in header if c in SOURCE_TYPES]
         part = df.select(*cols)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     for c in wanted:

@@ -107,11 +107,12 @@ def current_deliveries(deliveries: DataFrame, fleet: str, month: str | None = No
 
 
 def current_raw_rows(trips: DataFrame, deliveries: DataFrame, fleet: str,
-                     month: str | None = None, strict: bool = True) -> DataFrame:
+                     month: str | None = None, strict: bool = False) -> DataFrame:
     """Raw rows of the selected files as a full load leaves them, without writing.
 
     Per file, exactly the rows of its latest accepted delivery, repeated rows
-    kept.  The per-file delivery list is broadcast after a size check, so the
+    kept.  A file whose deliveries were all refused has no rows yet; ``strict``
+    makes that an error.  The per-file delivery list is broadcast after a size check, so the
     trip table is filtered map-side with no shuffle.
     """
     current = current_deliveries(deliveries, fleet, month, strict).select("delivery_id")
@@ -127,6 +128,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("delivery_id", T.LongType(), False),
         T.StructField("loaded_at", T.TimestampNTZType(), False),
         T.StructField("rows_loaded", T.LongType(), False),
+        T.StructField("load_number", T.LongType(), False),
     ]
 )
 
@@ -155,7 +157,7 @@ def _read_log(spark: SparkSession, raw_root: str, fleet: str) -> DataFrame:
 def current_loads(spark: SparkSession, raw_root: str, fleet: str) -> DataFrame:
     """Latest load of each file: its current delivery and row count."""
     log = _read_log(spark, raw_root, fleet)
-    latest = Window.partitionBy("source_file").orderBy(F.col("loaded_at").desc(), F.col("delivery_id").desc())
+    latest = Window.partitionBy("source_file").orderBy(F.col("load_number").desc(), F.col("delivery_id").desc())
     return log.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").drop("_n")
 
 
@@ -181,6 +183,7 @@ def _write_deliveries(spark: SparkSession, raw_rows: DataFrame, raw_root: str, f
     (
         raw_rows.withColumn("_delivery_id", F.col("delivery_id"))
         .drop("delivery_id")
+        .hint("rebalance", F.col("_source_file"), F.col("_delivery_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_source_file", "_delivery_id")
@@ -198,18 +201,23 @@ def load_month_raw(spark: SparkSession, trips: DataFrame, deliveries: DataFrame,
                    fleet: str, month: str | None = None) -> DataFrame:
     """Load the current delivery of every selected file into the raw table.
 
-    Header checks run on the delivery log before anything is written; a file
-    with no accepted delivery, or a named month with no file, raises and
-    writes nothing.  Each selected file's rows are replaced by those of its
+    A named month with no file raises and writes nothing.  A file with no
+    accepted delivery raises after the other files are loaded.  Each selected file's rows are replaced by those of its
     latest accepted delivery (none for a withdrawn file).  Returns one row per
     selected file: ``source_file`` and the number of raw rows it now holds.
     """
-    current = current_deliveries(deliveries, fleet, month).persist()
-    return _load(spark, trips, current, raw_root, fleet)
+    selected = select_deliveries(deliveries, fleet, month)
+    if month not in (None, "all") and selected.isEmpty():
+        raise MissingMonthError(f"no {fleet} file delivered for month {month}")
+    loads = _load(spark, trips, current_deliveries(deliveries, fleet, month, strict=False).persist(), raw_root, fleet)
+    _check_refusals(selected, fleet, month)
+    return loads
 
 
 def _load(spark: SparkSession, trips: DataFrame, current: DataFrame, raw_root: str, fleet: str) -> DataFrame:
     loaded_at = _dt.datetime.now().replace(microsecond=0)
+    # Clocks can repeat or go back, so loads are ordered by number.
+    number = (_read_log(spark, raw_root, fleet).agg(F.max("load_number")).first()[0] or 0) + 1
     ids = [r["delivery_id"] for r in current.select("delivery_id").collect()]
     rows = trips.filter(F.col("delivery_id").isin(ids)) if ids else trips.limit(0)
     raw = ingest_raw(rows, fleet, F.lit(loaded_at), keep=("delivery_id",))
@@ -229,7 +237,7 @@ def _load(spark: SparkSession, trips: DataFrame, current: DataFrame, raw_root: s
         loads = loads.join(written, "delivery_id", "left")
     else:
         loads = loads.withColumn("rows_loaded", F.lit(None).cast("bigint"))
-    loads = loads.withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)).cast("bigint"))
+    loads = loads.withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)).cast("bigint")).withColumn("load_number", F.lit(number))
     loads = loads.select([f.name for f in _LOG_SCHEMA.fields])
     loads = spark.createDataFrame(loads.collect(), _LOG_SCHEMA) if ids else spark.createDataFrame([], _LOG_SCHEMA)
     _append_log(spark, loads, raw_root, fleet)
