@@ -15,8 +15,9 @@ import pyarrow as pa
 
 from tripmart.llm.flat_text import RangeHash, byte_table, flat_bytes
 
-#: Words that a worker remembers before it starts afresh; about 150 MB.
+#: Words that a worker remembers before it starts afresh; about 50 MB.
 REMEMBERED_WORDS = 1_500_000
+_ENCODED_WORDS = 10_000  # at once: the tokenizer's results take about a kilobyte a word
 
 _VISIBLE = np.array([0x20 < b < 0x7F for b in range(256)])
 _TWO_BYTE_LETTER = np.array([0xC3 <= b <= 0xDF for b in range(256)])
@@ -57,16 +58,22 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for f in found for i in f), np.int32, int(sizes.sum()))
-        self._known.update(zip(hashes, range(len(self._ends) - 1, len(self._ends) - 1 + len(found))))
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
-        self._ids = np.concatenate([self._ids, ids])
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # in order of hash
+        self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)  # in order of arrival
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add new words, given in order of their hashes."""
+        ids, sizes = [self._ids], []
+        for k in range(0, len(words), _ENCODED_WORDS):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[k:k + _ENCODED_WORDS], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter((i for f in found for i in f), np.int32))
+        place = np.searchsorted(self._hashes, hashes)
+        entries = np.arange(len(words), dtype=np.int32) + len(self._ends) - 1
+        self._hashes = np.insert(self._hashes, place, hashes)
+        self._entries = np.insert(self._entries, place, entries)
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+        self._ids = np.concatenate(ids)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text begins (one more entry than texts)."""
@@ -76,15 +83,13 @@ class WordTokenizer:
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         hashes, first, which = np.unique(RangeHash(flat)(starts, ends), return_index=True, return_inverse=True)
-        if len(self._known) > REMEMBERED_WORDS:
+        if len(self._hashes) > REMEMBERED_WORDS:
             self._forget()
-        keys = hashes.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self._known]
-        if new:
-            raw = flat.tobytes()
-            at = first[new]
-            self._learn([keys[k] for k in new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-        entry = np.fromiter(map(self._known.__getitem__, keys), np.int64, len(keys))[which]
+        new = np.flatnonzero(np.searchsorted(self._hashes, hashes) == np.searchsorted(self._hashes, hashes, "right"))
+        if len(new):
+            raw, at = flat.tobytes(), first[new]
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+        entry = self._entries[np.searchsorted(self._hashes, hashes)][which]
         sizes = self._ends[entry + 1] - self._ends[entry]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.repeat(self._ends[entry] - total[:-1], sizes) + np.arange(total[-1])]
