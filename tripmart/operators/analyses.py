@@ -70,6 +70,35 @@ def fare_anomaly_zscore(fact: DataFrame, min_miles: float = 0.5, z: float = 3.0)
     )
 
 
+def same_route_fare_index(fact: DataFrame, year: int = 2025) -> DataFrame:
+    """How fares rose per fleet and month on the routes of the fleet's first month.
+
+    A route is a pickup and a drop-off zone.  The index weights each route's mean
+    fare by its trips in the first month, so it doesn't move when people only ride
+    elsewhere; the second index leaves the central-district fee out.  Both are null
+    when no route of the first month is ridden again.
+    """
+    month = F.trunc("pickup_date", "month")
+    fee = F.coalesce("cbd_congestion_fee", F.lit(0))
+    routes = (fact.filter(F.year("pickup_date") == year)
+              .groupBy("taxi_type", month.alias("month"), "pu_location_id", "do_location_id")
+              .agg(F.count("*").alias("n"), F.sum("total_amount").cast("double").alias("total"),
+                   F.sum(F.col("total_amount") - fee).cast("double").alias("without_fee")))
+    first = routes.groupBy("taxi_type").agg(F.min("month").alias("base"))  # one row per fleet
+    route = Window.partitionBy("taxi_type", "pu_location_id", "do_location_id")  # one row per month
+    in_base = lambda c: F.max(F.when(F.col("month") == F.col("base"), F.col(c))).over(route)
+    matched = routes.join(F.broadcast(first), "taxi_type").withColumns(
+        {f"base_{c}": in_base(c) for c in ("n", "total", "without_fee")})
+    index = lambda c: F.try_divide(100 * F.sum(F.col(c) / F.col("n") * F.col("base_n")), F.sum(f"base_{c}"))
+    months = matched.groupBy("taxi_type", "month", "base").agg(
+        F.sum("n").alias("trips"), (F.sum("total") / F.sum("n")).alias("avg_fare"),
+        F.coalesce(F.sum("base_n"), F.lit(0)).alias("matched"),
+        index("total").alias("fare_index"), index("without_fee").alias("fare_index_without_cbd"))
+    base_trips = F.max(F.when(F.col("month") == F.col("base"), F.col("trips"))).over(Window.partitionBy("taxi_type"))
+    return months.select("taxi_type", "month", "trips", "avg_fare", (F.col("matched") * 100.0 / base_trips).alias("matched_pct"),
+                         "fare_index", "fare_index_without_cbd")
+
+
 def rolling_7day_demand_by_borough(fact: DataFrame, zones: DataFrame, rows: int = 7) -> DataFrame:
     """Daily trips per pickup borough with the mean of the last ``rows`` observed days.
 

@@ -35,9 +35,9 @@ def _winner_order() -> list[F.Column]:
     return [F.col("tip_amount").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_break]
 
 
-def dedupe_trips(keyed_valid: DataFrame) -> DataFrame:
-    """One row per ``trip_id``: the one with the greatest tip, a null tip winning."""
-    w = Window.partitionBy("trip_id").orderBy(*_winner_order())
+def dedupe_trips(keyed_valid: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``trip_id`` (and ``within``): the one with the greatest tip, a null tip winning."""
+    w = Window.partitionBy(*within, "trip_id").orderBy(*_winner_order())
     return keyed_valid.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
@@ -69,17 +69,6 @@ def new_fact_rows(flagged: DataFrame, cutoff: _dt.datetime, keep: tuple[str, ...
     return fact_trips(batch, keep)
 
 
-def fact_trips_incremental(existing: DataFrame, flagged: DataFrame) -> DataFrame:
-    """The fact table after one incremental run over a batch of flagged rows.
-
-    Only valid trips picked up strictly after the table's latest pickup are
-    added; rows at or before it are dropped silently.  Because pickup time is
-    part of the key, a new row can never share a ``trip_id`` with an old one,
-    so the merge is an append.
-    """
-    return existing.select(*FACT_COLUMNS).unionByName(new_fact_rows(flagged, fact_cutoff(existing)))
-
-
 def sync_fact_schema(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Existing rows brought to the batch's columns, followed by the batch rows.
 

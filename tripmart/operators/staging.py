@@ -20,7 +20,7 @@ def _null_money() -> F.Column:
 
 
 def _stage(raw: DataFrame, fleet: str, pickup: str, dropoff: str, trip_type: F.Column,
-           airport_fee: F.Column, ehail_fee: F.Column) -> DataFrame:
+           airport_fee: F.Column, ehail_fee: F.Column, keep: tuple[str, ...]) -> DataFrame:
     cols = {
         "taxi_type": F.lit(fleet),
         "vendor_id": F.col("vendor_id").cast("int"),
@@ -47,11 +47,11 @@ def _stage(raw: DataFrame, fleet: str, pickup: str, dropoff: str, trip_type: F.C
         "cbd_congestion_fee": money("cbd_congestion_fee"),
         "source_file": F.col("_source_file").cast("string"),
     }
-    return raw.select(*[cols[c].alias(c) for c in STAGED_COLUMNS])
+    return raw.select(*[cols[c].alias(c) for c in STAGED_COLUMNS], *keep)
 
 
-def stg_yellow_trips(raw: DataFrame) -> DataFrame:
-    """Raw yellow rows in the staged trip schema; trip type and e-hail fee are null."""
+def stg_yellow_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw yellow rows in the staged trip schema, then ``keep``; trip type and e-hail fee are null."""
     return _stage(
         raw,
         "yellow",
@@ -60,11 +60,12 @@ def stg_yellow_trips(raw: DataFrame) -> DataFrame:
         trip_type=_null_money(),
         airport_fee=money("airport_fee"),
         ehail_fee=_null_money(),
+        keep=keep,
     )
 
 
-def stg_green_trips(raw: DataFrame) -> DataFrame:
-    """Raw green rows in the staged trip schema; the airport fee is null."""
+def stg_green_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw green rows in the staged trip schema, then ``keep``; the airport fee is null."""
     return _stage(
         raw,
         "green",
@@ -73,6 +74,7 @@ def stg_green_trips(raw: DataFrame) -> DataFrame:
         trip_type=money("trip_type"),
         airport_fee=_null_money(),
         ehail_fee=money("ehail_fee"),
+        keep=keep,
     )
 
 

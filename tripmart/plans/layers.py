@@ -21,6 +21,7 @@ from tripmart.operators.facts import fact_trips
 from tripmart.operators.marts import agg_daily_zone, agg_hourly_demand, dq_rejection_reasons, dq_summary
 from tripmart.operators.quality import quality_flags, rejected_trips, trip_metrics
 from tripmart.operators.staging import stg_green_trips, stg_yellow_trips, union_trips
+from tripmart.session import new_output_dir
 from tripmart.sources.raw import current_raw_rows
 
 TRIP_TABLES = {"yellow": "yellow_tripdata", "green": "green_tripdata"}
@@ -44,15 +45,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Persist ``df`` (memory, spilling to disk) and compute it once.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table under the shared folder and read back.
 
-    Used where one query reads the same intermediate several times; a lost
-    block is recomputed from lineage.
+    Used where one query reads the same intermediate several times.  Unlike a
+    cached table it outlives lost executors, is read by column, and fills no
+    executor's memory or disk after the query.
     """
-    df = df.persist()
-    df.count()
-    return df
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class Warehouse:

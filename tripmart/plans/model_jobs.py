@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.models import features as feat
 from tripmart.models import regression as reg
+from tripmart.plans.layers import stored
 
 
 @dataclass
@@ -28,10 +29,10 @@ class TripModelRun:
 
 
 def split_design(rows: DataFrame, numeric: tuple[str, ...], cutoff: str = feat.TEST_CUTOFF):
-    """Train and test rows (persisted) and the one-hot design learned from train."""
-    split = feat.time_split(rows, cutoff)
-    train = split.filter(F.col("split") == "train").drop("split").persist()
-    test = split.filter(F.col("split") == "test").drop("split").persist()
+    """Train and test rows, stored once, and the one-hot design learned from train."""
+    split = stored(feat.time_split(rows, cutoff), "model-rows")
+    train = split.filter(F.col("split") == "train").drop("split")
+    test = split.filter(F.col("split") == "test").drop("split")
     design = feat.OneHotDesign.fit(train, numeric, feat.FARE_CATEGORICAL)
     return train, test, design
 
@@ -48,7 +49,7 @@ def run_trip_models(rows: DataFrame, label: str, numeric: tuple[str, ...], gbt:
     importances = anomalies = None
     if gbt is not None:
         model = reg.fit_gbt(train, design, label, gbt)
-        scored["gbt"] = reg.score_gbt(model, test, design, label).persist()
+        scored["gbt"] = stored(reg.score_gbt(model, test, design, label), "scored")
         importances = reg.feature_importance(model, design.names, top_k, f"{name}_gbt")
         if with_anomalies:
             anomalies = reg.residual_anomalies(scored["gbt"])
@@ -85,6 +86,13 @@ def seasonal_naive_forecast(features: DataFrame, cutoff: str = feat.TEST_CUTOFF)
     )
 
 
+def store_results(out_dir: str, scorecard: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Write the scorecard and the other results as tables under ``out_dir``; returns the stored scorecard."""
+    for name, table in {"scorecard": scorecard, **tables}.items():
+        table.write.parquet(f"{out_dir}/{name}")
+    return scorecard.sparkSession.read.parquet(f"{out_dir}/scorecard")
+
+
 @dataclass
 class DemandRun:
     daily: DataFrame
@@ -95,7 +103,7 @@ class DemandRun:
 def demand_gbt_forecast(features: DataFrame, cutoff: str = feat.TEST_CUTOFF,
                         gbt: reg.GbtParams = reg.DEMAND_GBT) -> DemandRun:
     """Boosted one-day-ahead forecast beside the naive one, with the gain in MAPE."""
-    features = features.persist()
+    features = stored(features, "demand-features")
     cut = F.to_date(F.lit(cutoff))
     train = features.filter(F.col("pickup_date") < cut)
     test = features.filter(F.col("pickup_date") >= cut)

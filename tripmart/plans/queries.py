@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from tripmart.models import features as _feat
 from tripmart.models import regression as _reg
 from tripmart.operators import analyses, checks, facts, reports
+from tripmart.operators import redeliveries as _redeliveries
 from tripmart.plans import model_jobs as _jobs
 from tripmart.operators.quality import trip_metrics as _trip_metrics
-from tripmart.plans.layers import Warehouse, materialize, read_table
-from tripmart.plans.warehouse_jobs import WarehouseTables, data_tests as _data_tests, reconcile
+from tripmart.plans.layers import Warehouse, read_table, stored
+from tripmart.plans.warehouse_jobs import WarehouseTables, data_tests as _data_tests, read_fact, reconcile, write_fact
+from tripmart.session import new_output_dir
 from tripmart.sources import deliveries as _deliveries
 from tripmart.sources.raw import ingest_raw as _ingest_raw
+from tripmart.streaming import fact_stream as _stream
 
 
 # ------------------------------------------------------------------ sources
@@ -85,7 +88,7 @@ def quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invalid trip with the ordered list of rules it failed."""
-    return Warehouse(spark, tables_dir).rejected
+    return stored(Warehouse(spark, tables_dir).rejected, "rejected-trips")
 
 
 # ------------------------------------------------------------------ star schema
@@ -102,9 +105,21 @@ def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.dedupe_trips(facts.trip_surrogate_key(w.flagged.filter("is_valid_trip")))
 
 
+def _stored_fact(fact: DataFrame) -> DataFrame:
+    path = new_output_dir(fact.sparkSession, "fact-trips")
+    write_fact(fact, path)
+    return read_fact(fact.sparkSession, path, fact.schema)
+
+
 def fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deduplicated trip fact table, as a full rebuild."""
-    return Warehouse(spark, tables_dir).fact
+    """The deduplicated trip fact table, rebuilt in full and stored by pickup month."""
+    return _stored_fact(Warehouse(spark, tables_dir).fact)
+
+
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips that each redelivered file added, removed and re-tipped."""
+    w = Warehouse(spark, tables_dir)
+    return _redeliveries.redelivery_changes(w.deliveries, w.trips("yellow"), w.trips("green"))
 
 
 def corrected_duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,8 +204,7 @@ def data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per fleet across raw, valid, rejected, fact and both marts."""
     w = Warehouse(spark, tables_dir)
-    w.flagged = materialize(w.flagged)
-    w.fact = materialize(w.fact)
+    w.fact = _stored_fact(w.fact)
     return reconcile(w.flagged, w.rejected, w.fact, w.daily_zone, w.hourly_demand)
 
 
@@ -208,6 +222,11 @@ def fare_anomaly_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.fare_anomaly_by_zone(w.fact, w.zones)
 
 
+def same_route_fare_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year's fare rise per fleet on unchanged routes, with and without the central-district fee."""
+    return analyses.same_route_fare_index(Warehouse(spark, tables_dir).fact)
+
+
 def rolling_7day_demand_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trips per borough with the seven-observed-day mean."""
     w = Warehouse(spark, tables_dir)
@@ -428,20 +447,31 @@ def demand_gbt_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fare_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fare scorecard: mean, linear and boosted trees."""
+    """Fare scorecard: mean, linear and boosted trees.
+
+    The importances and residual anomalies of the boosted trees are stored beside it.
+    """
     w = Warehouse(spark, tables_dir)
-    return _jobs.fare_model_job(w.fact, w.zones).metrics
+    run = _jobs.fare_model_job(w.fact, w.zones)
+    return _jobs.store_results(new_output_dir(spark, "fare-model"), scorecard=run.metrics, importances=run.importances,
+                               anomalies=run.anomalies)
 
 
 def tip_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tip-percent scorecard: mean, linear and boosted trees."""
+    """Tip-percent scorecard: mean, linear and boosted trees, with the importances stored beside it."""
     w = Warehouse(spark, tables_dir)
-    return _jobs.tip_model_job(w.fact, w.zones).metrics
+    run = _jobs.tip_model_job(w.fact, w.zones)
+    return _jobs.store_results(new_output_dir(spark, "tip-model"), scorecard=run.metrics, importances=run.importances)
 
 
 def demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily yellow demand scorecard: seasonal naive and boosted trees."""
-    return _jobs.demand_gbt_forecast(demand_features(spark, tables_dir)).metrics
+    """Daily yellow demand scorecard: seasonal naive and boosted trees.
+
+    The daily forecasts, with the gain over the naive one, are stored beside it.
+    """
+    run = _jobs.demand_gbt_forecast(demand_features(spark, tables_dir))
+    return _jobs.store_results(new_output_dir(spark, "demand-model"), scorecard=run.metrics, forecast=run.daily,
+                               importances=run.importances)
 
 
 # ------------------------------------------------------------------ jobs
@@ -449,7 +479,6 @@ def demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_month_raw(spark: SparkSession, tables_dir: str, fleet: str = "both", month: str | None = None) -> DataFrame:
     """Load every delivered file of the fleet(s) into a new raw table; rows per file."""
-    from tripmart.session import new_output_dir
     from tripmart.sources.raw import load_month_raw as _load
 
     w = Warehouse(spark, tables_dir)
@@ -467,7 +496,6 @@ def reload_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The second reload shows the load is idempotent: the same row count.
     """
-    from tripmart.session import new_output_dir
     from tripmart.sources.raw import load_month_raw as _load
     from tripmart.sources.raw import reload_source_file as _reload
 
@@ -489,7 +517,6 @@ def reload_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the eight warehouse tables into a new folder; table row counts."""
     from tripmart.plans.warehouse_jobs import build_warehouse as _build
-    from tripmart.session import new_output_dir
 
     w = Warehouse(spark, tables_dir)
     summary, _ = _build(spark, w.raw("yellow"), w.raw("green"), w.zone_lookup, new_output_dir(spark, "warehouse"))
@@ -499,7 +526,6 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay 2025 month by month into a new folder; table row counts per month."""
     from tripmart.plans.backfill import monthly_backfill as _backfill
-    from tripmart.session import new_output_dir
 
     w = Warehouse(spark, tables_dir)
     counts, _ = _backfill(
@@ -509,11 +535,18 @@ def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
+def monthly_test_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data test's outcome after each monthly run of 2025."""
+    from tripmart.plans.backfill import monthly_test_outcomes as _outcomes
+
+    w = Warehouse(spark, tables_dir)
+    return _outcomes(spark, {"yellow": w.trips("yellow"), "green": w.trips("green")}, w.deliveries, w.zone_lookup,
+                     new_output_dir(spark, "outcomes"))
+
+
 def fact_trips_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after appending 2025 month by month with the strict pickup cutoff."""
     from tripmart.plans.backfill import monthly_backfill as _backfill
-    from tripmart.plans.warehouse_jobs import read_fact
-    from tripmart.session import new_output_dir
 
     w = Warehouse(spark, tables_dir)
     out = new_output_dir(spark, "backfill")
@@ -526,6 +559,29 @@ def economics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripmart.plans.report import economics_report as _report
 
     w = Warehouse(spark, tables_dir)
-    w.flagged = materialize(w.flagged)
-    w.fact = materialize(w.fact)
+    w.fact = _stored_fact(w.fact)
     return _report(w.fact, w.zones, w.daily_zone, w.hourly_demand, w.dq_summary, w.dq_reasons)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_fact(spark: SparkSession, tables_dir: str) -> str:
+    w = Warehouse(spark, tables_dir)
+    out = new_output_dir(spark, "stream")
+    _stream.announce_deliveries(w.deliveries, f"{out}/announced")
+    _stream.run_fact_stream(spark, f"{out}/announced", {f: w.trips(f) for f in ("yellow", "green")}, f"{out}/fact",
+                            f"{out}/checkpoint")
+    return f"{out}/fact"
+
+
+def fact_trips_delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after streaming every accepted delivery in arrival order."""
+    return _stream.read_stream_fact(spark, _stream_fact(spark, tables_dir))
+
+
+def late_rows_lost_by_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips the full rebuild keeps but the delivery stream never loads, and the reverse."""
+    keep = ("source_file",)
+    streamed = _stream.read_stream_fact(spark, _stream_fact(spark, tables_dir), keep)
+    return _stream.late_rows_lost_by_cutoff(facts.fact_trips(Warehouse(spark, tables_dir).flagged, keep), streamed)

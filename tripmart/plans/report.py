@@ -1,7 +1,7 @@
 """The economics report: every market, demand, payment and tipping table in one run.
 
-The marts and the tip cube are persisted once and every report table is
-derived from them, so the run makes a single pass over the fact table.  The
+The marts and the tip cube are stored once and every report table but two is
+derived from them; the payment mix and the zero tips read the fact table.  The
 result is one long table: ``report`` names the table, ``item`` holds the row's
 key columns as JSON, and each numeric column becomes a ``metric``/``value``
 pair.
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators import reports as R
+from tripmart.plans.layers import stored
 
 
 def _long(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
@@ -28,10 +29,10 @@ def _long(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
 
 def economics_report(fact: DataFrame, zones: DataFrame, daily: DataFrame, hourly: DataFrame,
                      dq: DataFrame, reasons: DataFrame) -> DataFrame:
-    """All report tables as one long DataFrame (inputs persisted by the caller or here)."""
-    daily, hourly, dq, reasons = (d.persist() for d in (daily, hourly, dq, reasons))
-    cube = R.tip_cube(fact, zones).persist()
-    monthly = R.monthly_market(daily).persist()
+    """All report tables as one long DataFrame."""
+    daily, hourly, dq, reasons = (stored(d, "mart") for d in (daily, hourly, dq, reasons))
+    cube = stored(R.tip_cube(fact, zones), "tip-cube")
+    monthly = R.monthly_market(daily)
     heat = R.demand_heatmap(hourly)
     by_borough = R.tip_by_borough(cube)
     parts = [

@@ -202,9 +202,10 @@ def load_month_raw(spark: SparkSession, trips: DataFrame, deliveries: DataFrame,
     """Load the current delivery of every selected file into the raw table.
 
     A named month with no file raises and writes nothing.  A file with no
-    accepted delivery raises after the other files are loaded.  Each selected file's rows are replaced by those of its
-    latest accepted delivery (none for a withdrawn file).  Returns one row per
-    selected file: ``source_file`` and the number of raw rows it now holds.
+    accepted delivery raises after the other files are loaded.  Each selected
+    file's rows are replaced by those of its latest accepted delivery (none for a
+    withdrawn file).  Returns one row per selected file: ``source_file`` and the
+    number of raw rows it now holds.
     """
     selected = select_deliveries(deliveries, fleet, month)
     if month not in (None, "all") and selected.isEmpty():
@@ -223,7 +224,7 @@ def _load(spark: SparkSession, trips: DataFrame, current: DataFrame, raw_root: s
     raw = ingest_raw(rows, fleet, F.lit(loaded_at), keep=("delivery_id",))
     _write_deliveries(spark, raw, raw_root, fleet)
     written = (
-        spark.read.parquet(_data_path(raw_root, fleet))
+        spark.read.schema("_delivery_id bigint").parquet(_data_path(raw_root, fleet))  # there may be no file yet
         .filter(F.col("_delivery_id").isin(ids or [-1]))
         .groupBy(F.col("_delivery_id").cast("bigint").alias("delivery_id"))
         .agg(F.count(F.lit(1)).alias("rows_loaded"))
