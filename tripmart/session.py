@@ -5,18 +5,21 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder
-    is created and set as the checkpoint folder, so ``checkpoint()`` works too.
+    When a local session names none, a fresh local folder is created and set as
+    the checkpoint folder.  On a cluster that is an error, as executors could not
+    read each other's files there.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tripmart-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir() or path
@@ -26,3 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one job's output under the shared folder."""
     return f"{shared_dir(spark)}/tripmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, stored in the shared folder and cut off from the plan that made them."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
