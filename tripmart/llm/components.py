@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import checkpointed
+
 MAX_STEPS = 200
 
 
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes without an edge to another node are not listed.
     """
     edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = edges.checkpoint()
+    edges = checkpointed(edges)
     before = None
     for _ in range(MAX_STEPS):
         both = edges.union(edges.select("b", "a"))
@@ -38,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         starred = _star(large)
         small = (starred.select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(starred.select("a", F.col("m").alias("b"))))
-        edges = small.filter("a != b").distinct().checkpoint()
+        edges = checkpointed(small.filter("a != b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             least = edges.select("b", F.col("b").alias("component")).distinct()

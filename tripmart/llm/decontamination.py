@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import checkpointed
+
 #: ASCII letters become lower case, digits and all non-ASCII bytes stay, the rest separates words.
 _NORMAL = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
 WINDOW_WORDS = 10
@@ -131,7 +133,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
         out = out.mapInArrow(scan, schema if last else f"doc_id {key}, text string, {hits}")
         if not last:
-            out = out.checkpoint()
+            out = checkpointed(out)
     return out
 
 

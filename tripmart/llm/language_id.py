@@ -114,18 +114,23 @@ def fit_language_model(documents: DataFrame, families: Mapping[str, str] = FAMIL
     The sample is the first in hash order of ``doc_id``.  Rows without text,
     language or id teach nothing; without any rows the model answers ``und``.
     """
-    known = documents.filter("lang is not null and text is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
-    picked = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= sample_documents).select("doc_id").distinct())
+    place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string")), 1)
+    known = (documents.filter("lang is not null and text is not null and doc_id is not null")
+             .select("doc_id", "text", "lang", place.alias("place"), F.length(F.bin(place)).alias("bits")))
+    # Counts by the hash's length tell how far to read, so that only about twice the sample is ranked.
+    before = Window.partitionBy("lang").orderBy("bits").rowsBetween(Window.unboundedPreceding, -1)
+    early = (known.groupBy("lang", "bits").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
+             .filter(F.col("before") < sample_documents).select("lang", "bits"))
+    order = Window.partitionBy("lang").orderBy("place", "doc_id", F.xxhash64("text"))
+    picked = (known.join(F.broadcast(early), ["lang", "bits"]).withColumn("rank", F.row_number().over(order))
+              .filter(F.col("rank") <= sample_documents))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_rows=_ROWS):
             rows = [x.tobytes() for x in letter_features(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "x"])
 
-    rows = (known.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id")
-            .mapInArrow(describe, "lang string, x binary").collect())
+    rows = picked.select("text", "lang").mapInArrow(describe, "lang string, x binary").collect()
     languages = np.array([r.lang for r in rows], object)
     x = np.frombuffer(b"".join(r.x for r in rows), np.float32).reshape(-1, BUCKETS)
     groups: dict[str, list[str]] = {}
