@@ -6,6 +6,7 @@ The deliveries, trips and fares here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -112,7 +113,8 @@ def test_boosted_trees_learn_a_planted_step(spark):
     scored = {"mean": regression.mean_baseline(train, test, "fare"), "trees": regression.score_gbt(model, test, design, "fare")}
     mae = {r["model"]: r["mae"] for r in regression.regression_metrics(scored).collect()}
     assert mae["trees"] < 5 < mae["mean"]
-    found = regression.feature_importance(model, design.names, 12, "trees").collect()
+    with ThreadPoolExecutor(1) as pool:  # models are also trained side by side, in threads without an active session
+        found = pool.submit(regression.feature_importance, spark, model, design.names, 12, "trees").result().collect()
     assert {r["feature"] for r in found} == {"x", "kind=a"} and sum(r["importance"] for r in found) == pytest.approx(1)
 
 

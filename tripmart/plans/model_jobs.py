@@ -50,7 +50,7 @@ def run_trip_models(rows: DataFrame, label: str, numeric: tuple[str, ...], gbt:
     if gbt is not None:
         model = reg.fit_gbt(train, design, label, gbt)
         scored["gbt"] = stored(reg.score_gbt(model, test, design, label), "scored")
-        importances = reg.feature_importance(model, design.names, top_k, f"{name}_gbt")
+        importances = reg.feature_importance(rows.sparkSession, model, design.names, top_k, f"{name}_gbt")
         if with_anomalies:
             anomalies = reg.residual_anomalies(scored["gbt"])
     return TripModelRun(reg.regression_metrics(scored), scored, importances, anomalies)
@@ -131,5 +131,6 @@ def demand_gbt_forecast(features: DataFrame, cutoff: str = feat.TEST_CUTOFF,
         [("seasonal_naive", scores["naive_mae"], scores["naive_mape"]), ("gbt", scores["gbt_mae"], scores["gbt_mape"])],
         "model string, mae double, mape_pct double",
     )
-    importances = reg.feature_importance(model, list(feat.DEMAND_FEATURES), len(feat.DEMAND_FEATURES), "demand_gbt")
+    importances = reg.feature_importance(spark, model, list(feat.DEMAND_FEATURES), len(feat.DEMAND_FEATURES),
+                                         "demand_gbt")
     return DemandRun(out, metrics, importances)

@@ -398,7 +398,8 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def trips(label: str, params: _reg.GbtParams, name: str) -> DataFrame:
         train, _, design = _fare_split(spark, tables_dir, label)
-        return _reg.feature_importance(_reg.fit_gbt(train, design, label, params), design.names, 12, name)
+        model = _reg.fit_gbt(train, design, label, params)
+        return _reg.feature_importance(spark, model, design.names, 12, name)
 
     # Each training is a long chain of small jobs, so the three run side by side.
     trainings = (
