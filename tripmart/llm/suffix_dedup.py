@@ -31,6 +31,8 @@ ANCHOR_BYTES = 128
 #: Different surroundings of one anchor that are sorted together, at most about 3 MB.
 SORTED_SURROUNDINGS = 4000
 SORTED_BYTES = 16 << 20
+#: Text in which anchors are searched at once; that takes over a hundred times its size.
+ANCHOR_SLICE_BYTES = 1 << 20
 _SHALLOW_WORDS = 4
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -144,7 +146,7 @@ def _repeated_ranges(documents: DataFrame, length: int) -> DataFrame:
     spark = documents.sparkSession
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=ANCHOR_SLICE_BYTES):
             flat, offsets = flat_bytes(batch.column("text"))
             owner, first, last, anchor, value, whole = anchors(flat, offsets, length)
             row = batch.column("row").to_numpy()[owner]
