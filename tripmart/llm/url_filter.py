@@ -18,6 +18,9 @@ from tripmart.llm.components import connected_components
 
 #: Host labels that serve the same site to other devices.
 ALIAS_HOSTS = ("www", "m", "mobile", "amp")
+# Possessive quantifiers keep the patterns linear; quoted values may hold any character.
+_TAG = r"""(?i)<(?:link|meta|base)(?=[\s/])(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
+_ATTRIBUTE = r"""[^\s"'<>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+"""
 
 
 def url_host(url: Column) -> Column:
@@ -54,14 +57,61 @@ def canonical_form(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(url_path(url), r"(?:/index)?(?:\.html?)?/*$", ""))
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of an attribute of an HTML tag, or null."""
+    inside = F.regexp_replace(tag, r"^<\w+", "")
+    found = F.filter(F.regexp_extract_all(inside, F.lit(_ATTRIBUTE), F.lit(0)), lambda a: a.rlike(rf"(?i)^{name}\s*="))
+    value = F.regexp_replace(F.get(found, F.lit(0)), r"""^[^=]*+=\s*+["']?|["']$""", "")
+    return F.trim(F.regexp_replace(value, r"(?i)&(?:amp|#38|#x26);", "&"))
+
+
+def _linked(tag: Column) -> Column:
+    """Where a canonical link or a refresh leads, as written; null for other tags."""
+    content = F.regexp_replace(_attribute(tag, "content"), r"(?i)^\s*+[0-9.]*+\s*+[;,]?+\s*+(?:url\s*+=\s*+)?+", "")
+    return (F.when(tag.rlike("(?i)^<link") & _attribute(tag, "rel").rlike(r"(?i)(?:^|\s)canonical(?:\s|$)"), _attribute(tag, "href"))
+            .when(tag.rlike("(?i)^<meta") & _attribute(tag, "http-equiv").rlike("(?i)^refresh$"),
+                  F.regexp_replace(content, r"""(?s)^"([^"]*+).*+|^'([^']*+).*+""", "$1$2")))
+
+
+def resolved(link: Column, page: Column) -> Column:
+    """The address of a link on a page; each step handles one form, and a line break parts what is left."""
+    address = F.concat(F.regexp_replace(page, r"\n", ""), F.lit("\n"), F.regexp_replace(link, r"\n", ""))
+    site = r"^([^:/]*+://[^/?#\n]*+)"
+    for form, result in (
+        (r"^[^\n]*+\n([A-Za-z][A-Za-z0-9+.-]*+:)", "$1"),  # absolute
+        (r"^([^:/]*+:)[^\n]*+\n//", "$1//"),
+        (site + r"[^\n]*+\n/", "$1/"),
+        (r"^([^?#\n]*+)[^\n]*+\n\?", "$1?"),
+        (r"^([^#\n]*+)[^\n]*+\n(?=#|$)", "$1"),
+        (site + r"(?:[?#][^\n]*+)?+\n", "$1/"),
+        (r"^([^?#\n]*/)[^\n]*+\n", "$1"),
+    ):
+        address = F.regexp_replace(address, form, result)
+    return address
+
+
+def _without_dots(url: Column) -> Column:
+    """The address with ``.`` and ``..`` in its path carried out."""
+    steps = F.aggregate(F.split(url_path(url), "/"), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done).when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step)))))
+    return F.when(url_path(url).contains("/."), F.concat(
+        F.lit("http://"), url_host(url), F.array_join(steps, "/"), F.regexp_extract(url, r"^[^?#]*+(\?[^#]*+)", 1))).otherwise(url)
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
-    """Pairs of equivalent addresses (``a``, ``b``): page to canonical form, canonical link and redirect target."""
-    link = F.regexp_extract("html", r"""(?i)<link\s[^>]{0,200}?rel=["']?canonical["']?[^>]{0,200}?href=["']([^"'>]+)""", 1)
-    refresh = F.regexp_extract("html", r"""(?i)<meta\s[^>]{0,200}?http-equiv=["']?refresh["']?[^>]{0,200}?url=([^"'>]+)""", 1)
-    targets = F.array(canonical_form(F.col("url")), F.when(link.contains("://"), canonical_form(link)),
-                      F.when(refresh.contains("://"), canonical_form(refresh)))
-    return (pages.filter(url_host(F.col("url")) != "")
-            .select(F.col("url").alias("a"), F.explode(targets).alias("b")).filter("b is not null"))
+    """Pairs of equivalent addresses (``a``, ``b``): page to canonical form, canonical links and redirect targets."""
+    none = F.array().cast("array<string>")
+    tags = pages.filter(url_host(F.col("url")) != "").select(
+        "url", F.coalesce(F.regexp_extract_all("html", F.lit(_TAG), F.lit(0)), none).alias("tags"))
+    bases = F.filter(F.transform(F.filter("tags", lambda t: t.rlike("(?i)^<base")), lambda t: _attribute(t, "href")), lambda h: h.isNotNull())
+    links = tags.select("url", F.filter(F.transform("tags", _linked), lambda h: h != "").alias("links"),
+                        F.coalesce(resolved(F.get(bases, F.lit(0)), F.col("url")), F.col("url")).alias("start"))
+    # Nested transforms name each step's value, so that no expression is repeated.
+    targets = F.transform(F.transform("links", lambda h: resolved(h, F.col("start"))), _without_dots)
+    targets = F.filter(targets, lambda u: url_host(u) != "")
+    return links.select(F.col("url").alias("a"), F.explode(F.transform(
+        F.concat(F.array("url"), targets), canonical_form)).alias("b"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
