@@ -36,9 +36,9 @@ PLACEHOLDERS = frozenset("changeme example placeholder password secret token non
 THRESHOLD = 1.2
 
 _SEPARATOR = re.compile(r":=|=>|[=:]")
-_NAME_BEFORE = re.compile(r"([A-Za-z_][A-Za-z0-9_.\-]*)[\"'\]]{0,2}[ \t]{0,8}$")
-_ATOM = re.compile(r"[ \t]{0,8}(?:\"((?:[^\"\\\n]|\\.)*)\"|'((?:[^'\\\n]|\\.)*)'|\$?\{?([A-Za-z0-9_][A-Za-z0-9_./+\-]*)\}?)")
-_PLUS = re.compile(r"[ \t]{0,8}[+.][ \t]{0,8}(?=[\"'$A-Za-z_])")
+_NAME_BEFORE = re.compile(r"([A-Za-z_][A-Za-z0-9_.\-]*)[\"'\]]{0,2}$")
+_ATOM = re.compile(r"[ \t]*+(?:\"((?:[^\"\\\n]|\\.)*)\"|'((?:[^'\\\n]|\\.)*)'|\$?\{?([A-Za-z0-9_][A-Za-z0-9_./+\-]*)\}?)")
+_PLUS = re.compile(r"[ \t]*+[+.][ \t]*+(?=[\"'$A-Za-z_])")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NAME_REACH = 160
 
@@ -68,8 +68,10 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
     for separator in _SEPARATOR.finditer(text):
         if separator.start() < done:
             continue
-        left = max(done, separator.start() - _NAME_REACH)
-        name = _NAME_BEFORE.search(text[left:separator.start()])
+        end = separator.start()
+        while end > done and text[end - 1] in " \t":
+            end -= 1
+        name = _NAME_BEFORE.search(text[max(done, end - _NAME_REACH):end])
         atom = name and _ATOM.match(text, separator.end())
         if not atom:
             continue
@@ -95,13 +97,13 @@ def secret_spans(text: str | None, threshold: float = THRESHOLD) -> list[tuple[i
         return []
     found = [(m.start(), kind, m.end()) for kind, pattern, holds in _BASE for m in pattern.finditer(text) if holds(m)]
     if "=" in text or ":" in text:
-        taken = sorted((start, end) for start, _, end in found)
+        taken = [(start, end) for start, _, end in found]
         values = set()
         for name, value, places in assignments(text):
             weight = name_weight(name)
             if weight and weight + literal_weight(value) >= threshold and literal_weight(value):
                 values.update(places)
-        found += [(a, "value", b) for a, b in values if b > a and not any(s < b and a < e for s, e in taken)]
+        found += [(a, "value", b) for a, b in values if b > a and not any(s <= a and b <= e for s, e in taken)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1]), x[2]))
 
 
@@ -110,7 +112,7 @@ def find_secrets(documents: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
     Positions count characters, ends exclusive; spans are ordered by start and
     kind.  ``value`` spans are literals that reach a sensitive name and that no
-    fixed pattern covers.  A null or empty text has no spans, and each repeated
+    fixed pattern covers entirely.  A null or empty text has no spans, and each repeated
     row is scanned for itself.
     """
     key = documents.select("doc_id").schema[0].dataType.simpleString()
