@@ -18,6 +18,8 @@ from tripmart.llm.components import connected_components
 
 #: Host labels that serve the same site to other devices.
 ALIAS_HOSTS = ("www", "m", "mobile", "amp")
+#: Parameters that tell where a visitor came from and not what the page shows.
+TRACKING = r"(?i)^(?:utm_[^=]*|ref|gclid|fbclid)(?:=|$)"
 # Possessive quantifiers keep the patterns linear; quoted values may hold any character.
 _TAG = r"""(?i)<(?:link|meta|base)(?=[\s/])(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
 _ATTRIBUTE = r"""[^\s"'<>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+"""
@@ -52,9 +54,15 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def canonical_form(url: Column) -> Column:
-    """The address without scheme, device host, query, fragment, ``.html`` and closing slash."""
+    """The address without scheme, device host, tracking parameters, fragment, ``.html`` and closing slash.
+
+    The other parameters follow in sorted order.
+    """
     host = F.regexp_replace(url_host(url), rf"^(?:(?:{'|'.join(ALIAS_HOSTS)})\.)+(?=[^.]+\.)", "")
-    return F.concat(host, F.regexp_replace(url_path(url), r"(?:/index)?(?:\.html?)?/*$", ""))
+    query = F.regexp_extract(url, r"^(?s:.*?)://[^?#]*\?([^#]*)", 1)
+    kept = F.array_join(F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING))), "&")
+    return F.concat(host, F.regexp_replace(url_path(url), r"(?:/index)?(?:\.html?)?/*$", ""),
+                    F.regexp_replace(kept, r"^(?=.)", "?"))
 
 
 def _attribute(tag: Column, name: str) -> Column:
