@@ -172,11 +172,16 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, with all their columns, whose text is in a language at all."""
+    """The documents, with all their columns, whose text is in a language at all.
+
+    Only texts that are null or have no letter are dropped.  Nothing else is
+    rejected, whatever its language or score, also when the model knows no language.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_rows=_ROWS):
-            yield batch.filter(pa.array(_identify(batch.column("text"), shared.value)[0] != UNKNOWN, pa.bool_()))
+            language, _ = _identify(batch.column("text"), shared.value)
+            yield batch.filter(pa.array((language != UNKNOWN) | has_letter(batch.column("text")), pa.bool_()))
 
     return documents.mapInArrow(known, documents.schema)
