@@ -30,8 +30,8 @@ _PATTERNS = {
 }
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 #: What may be an identifier when its context says so: a long number, or an address spelt with "(at)".
-_CANDIDATE = (r"(?<![A-Za-z0-9@._%+-])(?:[A-Z]{0,3}+[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+(?![A-Za-z0-9])"
-              r"|[A-Za-z0-9._%+-]++ ?+[\[(]at[\])] ?+[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)")
+_SPELT = r"(?<![A-Za-z0-9@._%+-])[A-Za-z0-9._%+-]++ ?+[\[(]at[\])] ?+[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_CANDIDATE = rf"(?<![A-Za-z0-9@._%+-])[A-Z]{{0,3}}+[0-9](?:[ ()./-]{{0,2}}+[0-9]){{6,}}+(?![A-Za-z0-9])|{_SPELT}"
 
 ROUNDS = 3
 MIN_CONFIDENCE = 0.8
@@ -81,25 +81,38 @@ def seed_spans(text: Column) -> Column:
 
 
 def _with_contexts(text: Column, spans: Column) -> Column:
-    """Add to each span the two words before it, and pairs of words further back for comparison."""
+    """Add to each span the two words before it."""
 
     def described(span: Column) -> Column:
         size = F.least(span["start"], F.lit(_CONTEXT_CHARS))
         before = F.lower(F.substring(text, span["start"] - size + 1, size))
         words = F.filter(F.split(before, r"[^\p{L}]+"), lambda w: w != "")
-        pair = lambda k: F.when(F.size(words) >= k + 1, F.array_join(F.slice(words, -k, 2), " "))
-        return span.withField("context", pair(2)).withField("others", F.array(pair(4), pair(6), pair(8)))
+        return span.withField("context", F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " ")))
 
     return F.transform(spans, described)
 
 
-def _contexts(found: DataFrame, rounds: int, min_support: int) -> DataFrame:
+def _before_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """How often each of the contexts stands before an ordinary word, over all texts."""
+    plain = F.regexp_replace("text", rf"{_PATTERNS['email']}|{_SPELT}", " 0 ")
+    words = texts.filter("text is not null").select(F.split(F.lower(plain), r"[^\p{L}\p{N}]+").alias("a"))
+    words = words.select("a", F.slice("a", 2, F.size("a")).alias("b"), F.slice("a", 3, F.size("a")).alias("c"))
+    follows = words.select(F.inline(F.arrays_zip("a", "b", "c"))).select(F.concat_ws(" ", "a", "b").alias("context"), "c")
+    return (follows.join(contexts, "context", "left_semi").filter(F.col("c").rlike(r"^\p{L}+$"))
+            .groupBy("context").agg(F.count("*").alias("ordinary")))
+
+
+def _contexts(found: DataFrame, texts: DataFrame, rounds: int, min_support: int) -> DataFrame:
     """Every context with how sure an identifier follows it, from the graph of contexts and values."""
-    ordinary = (found.select(F.explode("span.others").alias("context")).filter("context is not null")
-                .groupBy("context").agg(F.count("*").alias("ordinary")))
     edges = (found.filter("span.context is not null")
              .groupBy(F.col("span.context").alias("context"), F.lower("span.value").alias("value"))
              .agg(F.max(F.when(F.col("span.kind") != "context", 1.0).otherwise(0.0)).alias("seed")))
+    # Others never have enough support. Stored, so that Spark knows their size and the count.
+    spark = texts.sparkSession
+    supported, counted = new_output_dir(spark, "contexts"), new_output_dir(spark, "ordinary")
+    edges.groupBy("context").count().filter(F.col("count") >= min_support).select("context").write.parquet(supported)
+    _before_words(texts, spark.read.parquet(supported)).write.parquet(counted)
+    ordinary = spark.read.parquet(counted)
     values = edges.groupBy("value").agg(F.max("seed").alias("trust"))
     for turn in range(rounds):
         contexts = (edges.join(values, "value").groupBy("context")
@@ -140,7 +153,7 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_confidenc
     read = documents.sparkSession.read.parquet(path)
 
     found = read.select("doc_id", "text_key", F.explode("spans").alias("span"))
-    trusted = _contexts(found, rounds, min_support).filter(F.col("confidence") >= min_confidence)
+    trusted = _contexts(found, documents, rounds, min_support).filter(F.col("confidence") >= min_confidence)
     revealed = (found.filter("span.kind = 'context'").withColumn("context", F.col("span.context"))
                 .join(trusted, "context", "left_semi")
                 .groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"))
