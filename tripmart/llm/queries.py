@@ -14,6 +14,7 @@ from tripmart.llm.line_quality import fit_line_field, judge_quality
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.pii import find_personal_data
 from tripmart.llm.secret_scan import find_secrets
+from tripmart.llm.sharding import shard_documents
 from tripmart.llm.suffix_dedup import remove_repeated
 from tripmart.llm.token_files import token_index, write_token_files
 from tripmart.llm.tokens import read_definition
@@ -125,3 +126,9 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     return remove_repeated(_table(spark, tables, "documents")).select(
         "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight shards of nearly equal size, with equal texts in one shard."""
+    return shard_documents(_table(spark, tables, "documents")).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
