@@ -16,6 +16,7 @@ from tripmart.llm.pii import find_personal_data
 from tripmart.llm.secret_scan import find_secrets
 from tripmart.llm.sharding import shard_documents
 from tripmart.llm.suffix_dedup import remove_repeated
+from tripmart.llm.token_alignment import align_tokens
 from tripmart.llm.token_files import token_index, write_token_files
 from tripmart.llm.tokens import read_definition
 from tripmart.llm.url_filter import filter_urls
@@ -132,3 +133,10 @@ def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Eight shards of nearly equal size, with equal texts in one shard."""
     return shard_documents(_table(spark, tables, "documents")).withColumns(
         {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how common its linked tokens are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return align_tokens(_table(spark, tables, "documents"), tokenizer_definition("byte_bpe_50k"), pieces)
