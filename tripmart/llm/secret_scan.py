@@ -36,11 +36,12 @@ PLACEHOLDERS = frozenset("changeme example placeholder password secret token non
 THRESHOLD = 1.2
 
 _SEPARATOR = re.compile(r":=|=>|[=:]")
-_NAME_BEFORE = re.compile(r"([A-Za-z_][A-Za-z0-9_.\-]*)[\"'\]]{0,2}$")
+_NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_.-")
 _ATOM = re.compile(r"[ \t]*+(?:\"((?:[^\"\\\n]|\\.)*)\"|'((?:[^'\\\n]|\\.)*)'|\$?\{?([A-Za-z0-9_][A-Za-z0-9_./+\-]*)\}?)")
 _PLUS = re.compile(r"[ \t]*+[+.][ \t]*+(?=[\"'$A-Za-z_])")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_NAME_REACH = 160
+#: Longer values are known by their characters alone.
+_SPELT_OUT = 200
 
 
 def name_weight(name: str) -> float:
@@ -48,47 +49,89 @@ def name_weight(name: str) -> float:
     return sum(NAME_WEIGHTS.get(part.lower(), 0.0) for part in set(_NAME_PARTS.findall(name)))
 
 
-def literal_weight(value: str) -> float:
-    """How much a literal looks generated: entropy per character, with a bonus for mixed classes."""
-    if len(value) < 6 or value.lower() in PLACEHOLDERS or len(set(value)) < 4:
+def literal_weight(value: str | Counter) -> float:
+    """How much a literal looks generated: entropy per character, with a bonus for mixed classes.
+
+    Of a long value, the number of each character is enough.
+    """
+    counts = Counter(value)
+    length = sum(counts.values())
+    if length < 6 or isinstance(value, str) and value.lower() in PLACEHOLDERS or len(counts) < 4:
         return 0.0
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    classes = sum(any(f(c) for c in value) for f in (str.isdigit, str.islower, str.isupper))
+    shares = [n / length for n in counts.values()]
+    entropy = -sum(share * math.log2(share) for share in shares if share)
+    classes = sum(any(f(c) for c in counts) for f in (str.isdigit, str.islower, str.isupper))
     return min(1.0, entropy / 5) * (0.4 + 0.3 * classes)
 
 
-def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-    """Each assigned name with its value and the places of the literals that make it up.
+class Sources:
+    """Where a value comes from: places of literals, and the sources of constants in it."""
+
+    def __init__(self) -> None:
+        self.places: list[tuple[int, int]] = []
+        self.constants: list[Sources] = []
+
+    def all_places(self, seen: set[int]) -> Iterator[tuple[int, int]]:
+        """All places that do not come from sources in ``seen``, to which these are added."""
+        waiting = [self]
+        while waiting:
+            source = waiting.pop()
+            if id(source) not in seen:
+                seen.add(id(source))
+                waiting += source.constants
+                yield from source.places
+
+
+def _joined(value: str | Counter, more: str | Counter) -> str | Counter:
+    if isinstance(value, str) and isinstance(more, str) and len(value) + len(more) <= _SPELT_OUT:
+        return value + more
+    return Counter(value) + Counter(more)
+
+
+def _name_before(text: str, done: int, end: int) -> str:
+    """The variable name that ends at ``end``, before blanks, quotes and brackets."""
+    while end > done and text[end - 1] in " \t":
+        end -= 1
+    for _ in range(2):
+        end -= end > done and text[end - 1] in "\"']"
+    start = end
+    while start > done and text[start - 1] in _NAME_CHARACTERS:
+        start -= 1
+    return text[start:end].lstrip("0123456789.-")
+
+
+def assignments(text: str) -> Iterator[tuple[str, str | Counter, Sources]]:
+    """Each assigned name with its value and where that comes from.
 
     Names on the right-hand side are replaced by the constants assigned to them
-    earlier in the text, and parts joined by ``+`` or ``.`` are put together.
+    earlier in the text, and parts joined by ``+`` or ``.`` are put together.  A value
+    too long to be spelt out is given as the number of each of its characters, so
+    constants that double line by line take no memory.
     """
-    known: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+    known: dict[str, tuple[str | Counter, Sources]] = {}
     done = 0
     for separator in _SEPARATOR.finditer(text):
         if separator.start() < done:
             continue
-        end = separator.start()
-        while end > done and text[end - 1] in " \t":
-            end -= 1
-        name = _NAME_BEFORE.search(text[max(done, end - _NAME_REACH):end])
+        name = _name_before(text, done, separator.start())
         atom = name and _ATOM.match(text, separator.end())
         if not atom:
             continue
-        value, places = "", []
+        value, sources = "", Sources()
         while atom:
-            quoted = 1 if atom[1] is not None else 2 if atom[2] is not None else 0
-            if quoted:
-                value, places = value + atom[quoted], [*places, atom.span(quoted)]
-            elif atom[3] in known:
-                value, places = value + known[atom[3]][0], [*places, *known[atom[3]][1]]
+            kind = next((k for k in (1, 2) if atom[k] is not None), 3)
+            if kind == 3 and atom[3] in known:
+                constant, origin = known[atom[3]]
+                value = _joined(value, constant)
+                sources.constants.append(origin)
             else:
-                value, places = value + atom[3], [*places, atom.span(3)]
+                value = _joined(value, atom[kind])
+                sources.places.append(atom.span(kind))
             done = atom.end()
             joined = _PLUS.match(text, done)
             atom = joined and _ATOM.match(text, joined.end())
-        known[name[1]] = value, places
-        yield name[1], value, places
+        known[name] = value, sources
+        yield name, value, sources
 
 
 def secret_spans(text: str | None, threshold: float = THRESHOLD) -> list[tuple[int, str, int]]:
@@ -98,11 +141,12 @@ def secret_spans(text: str | None, threshold: float = THRESHOLD) -> list[tuple[i
     found = [(m.start(), kind, m.end()) for kind, pattern, holds in _BASE for m in pattern.finditer(text) if holds(m)]
     if "=" in text or ":" in text:
         taken = [(start, end) for start, _, end in found]
-        values = set()
-        for name, value, places in assignments(text):
+        values, seen, kept = set(), set(), []
+        for name, value, sources in assignments(text):
             weight = name_weight(name)
             if weight and weight + literal_weight(value) >= threshold and literal_weight(value):
-                values.update(places)
+                values.update(sources.all_places(seen))
+                kept.append(sources)  # an id in ``seen`` stays that of the same object
         found += [(a, "value", b) for a, b in values if b > a and not any(s <= a and b <= e for s, e in taken)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1]), x[2]))
 
