@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
+from tripmart.session import checkpointed
 
 #: Host labels that serve the same site to other devices.
 ALIAS_HOSTS = ("www", "m", "mobile", "amp")
@@ -108,7 +109,11 @@ def _without_dots(url: Column) -> Column:
 
 
 def alias_edges(pages: DataFrame) -> DataFrame:
-    """Pairs of equivalent addresses (``a``, ``b``): page to canonical form, canonical links and redirect targets."""
+    """Pairs of equivalent addresses: page to canonical form, canonical links and redirect targets.
+
+    ``a`` is the page's address, ``b`` the other one's canonical form and ``target`` that
+    one as the page gives it.
+    """
     none = F.array().cast("array<string>")
     tags = pages.filter(url_host(F.col("url")) != "").select(
         "url", F.coalesce(F.regexp_extract_all("html", F.lit(_TAG), F.lit(0)), none).alias("tags"))
@@ -118,8 +123,8 @@ def alias_edges(pages: DataFrame) -> DataFrame:
     # Nested transforms name each step's value, so that no expression is repeated.
     targets = F.transform(F.transform("links", lambda h: resolved(h, F.col("start"))), _without_dots)
     targets = F.filter(targets, lambda u: url_host(u) != "")
-    return links.select(F.col("url").alias("a"), F.explode(F.transform(
-        F.concat(F.array("url"), targets), canonical_form)).alias("b"))
+    return links.select(F.col("url").alias("a"), F.explode(F.concat(F.array("url"), targets)).alias("target")).select(
+        "a", canonical_form(F.col("target")).alias("b"), "target")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -127,16 +132,20 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame
 
     A page that a rule fits gets the rule's verdict.  Any other page is blocked
     when an address equivalent to its own is blocked and none is allowed, and
-    allowed otherwise; ``blocked_by`` then names the smallest rule that blocked
+    allowed otherwise; the addresses that links lead to count whether or not they
+    are among the pages; ``blocked_by`` then names the smallest rule that blocked
     it.  Null or malformed addresses have an empty host and path, no rule and no
     aliases.  Every input row gives one output row.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path"),
                           matching_rule(host, path, rules).alias("by"))
-    classes = connected_components(alias_edges(pages.select("url", "html")))
+    edges = checkpointed(alias_edges(pages.select("url", "html")).withColumn("by", F.when(
+        F.col("a") != F.col("target"), matching_rule(url_host(F.col("target")), url_path(F.col("target")), rules))))
+    classes = connected_components(edges.select("a", "b"))
     placed = judged.join(classes.withColumnRenamed("node", "url"), "url", "left")
-    decided = (placed.filter("by is not null and component is not null").groupBy("component")
+    linked = edges.filter("by is not null").select(F.col("a").alias("node"), "by").distinct().join(classes, "node").select("component", "by")
+    decided = (placed.filter("by is not null and component is not null").select("component", "by").union(linked).groupBy("component")
                .agg(F.max(F.col("by.verdict") == "allow").alias("allowed"),
                     F.min(F.when(F.col("by.verdict") == "block", F.col("by.rule"))).alias("blocked_by"))
                .filter("not allowed").drop("allowed"))
