@@ -7,16 +7,18 @@ and then, one machine for each pair, the languages within the family.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.flat_text import LOWER, flat_bytes, mixed, owners, text_slices
+from tripmart.session import new_output_dir
 
 #: Families of common languages; any other language is a family of its own.
 FAMILIES = {
@@ -111,7 +113,8 @@ def fit_language_model(documents: DataFrame, families: Mapping[str, str] = FAMIL
                        sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from the texts and ``lang`` of at most ``sample_documents`` documents per language.
 
-    The sample is the first in hash order of ``doc_id``.  Rows without text,
+    The sample is the first in hash order of ``doc_id``, and each pair's machine is
+    trained by one task from the sample of its languages.  Rows without text,
     language or id teach nothing; without any rows the model answers ``und``.
     """
     place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string")), 1)
@@ -128,20 +131,32 @@ def fit_language_model(documents: DataFrame, families: Mapping[str, str] = FAMIL
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_rows=_ROWS):
             rows = [x.tobytes() for x in letter_features(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "x"])
-
-    rows = picked.select("text", "lang").mapInArrow(describe, "lang string, x binary").collect()
-    languages = np.array([r.lang for r in rows], object)
-    x = np.frombuffer(b"".join(r.x for r in rows), np.float32).reshape(-1, BUCKETS)
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("rank"), pa.array(rows, pa.binary())], ["lang", "rank", "x"])
+
+    def train(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("lang", "ascending"), ("rank", "ascending")])
+        x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(-1, BUCKETS)
+        weights = linear_svm(x, rows["side"].to_numpy().astype(np.float32)).astype(np.float32)
+        return pa.table({"machine": pa.array([key[0].as_py()], pa.int32()), "weights": pa.array([weights.tobytes()], pa.binary())})
+
+    spark = documents.sparkSession
+    path = new_output_dir(spark, "languages")
+    picked.select("lang", "rank", "text").mapInArrow(describe, "lang string, rank int, x binary").write.parquet(path)
+    sample = spark.read.parquet(path)
+    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     groups: dict[str, list[str]] = {}
-    for name in sorted(set(languages)):
+    for name in languages:
         groups.setdefault(families.get(name, name), []).append(name)
+    # Each machine learns in a task of its own; only its weights come back.
+    pairs = [*combinations(sorted(groups), 2), *(pair for names in groups.values() for pair in combinations(names, 2))]
+    across = len(list(combinations(groups, 2)))
+    sides = [(lang, machine, side) for machine, pair in enumerate(pairs) for side, name in zip((1, -1), pair)
+             for lang in (groups[name] if machine < across else [name])]
     model = LanguageModel(groups)
-    family = np.array([families.get(name, name) for name in languages], object)
-    for names, labels in [(sorted(groups), family), *((names, languages) for names in groups.values())]:
-        for a, b in combinations(names, 2):
-            rows = (labels == a) | (labels == b)
-            model.machines[a, b] = linear_svm(x[rows], np.where(labels[rows] == a, 1, -1).astype(np.float32))
+    if sides:
+        lessons = sample.join(F.broadcast(spark.createDataFrame(sides, "lang string, machine int, side int")), "lang")
+        for row in lessons.groupBy("machine").applyInArrow(train, "machine int, weights binary").collect():
+            model.machines[pairs[row.machine]] = np.frombuffer(row.weights, np.float32)
     return model
 
 
@@ -171,17 +186,24 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(identify, f"doc_id {key}, lang_pred string, score double")
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, languages: Collection[str] | None = None) -> DataFrame:
     """The documents, with all their columns, whose text is in a language at all.
 
-    Only texts that are null or have no letter are dropped.  Nothing else is
-    rejected, whatever its language or score, also when the model knows no language.
+    Where ``lang`` is null, it becomes the predicted language.  With ``languages``,
+    only documents predicted to be in one of these stay.  Without, only texts that are
+    null or have no letter are dropped, also when the model knows no language; ``lang``
+    then stays null.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_rows=_ROWS):
             language, _ = _identify(batch.column("text"), shared.value)
-            yield batch.filter(pa.array((language != UNKNOWN) | has_letter(batch.column("text")), pa.bool_()))
+            kept = has_letter(batch.column("text")) if languages is None else np.isin(language.astype(str), list(languages))
+            if "lang" in batch.schema.names:
+                at = batch.schema.get_field_index("lang")
+                filled = pc.coalesce(batch.column(at), pa.array(np.where(language == UNKNOWN, None, language), pa.string()))
+                batch = batch.set_column(at, batch.schema.field(at), filled.cast(batch.schema.field(at).type))
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return documents.mapInArrow(known, documents.schema)

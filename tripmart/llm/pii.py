@@ -33,6 +33,10 @@ _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 _SPELT = r"(?<![A-Za-z0-9@._%+-])[A-Za-z0-9._%+-]++ ?+[\[(]at[\])] ?+[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _CANDIDATE = rf"(?<![A-Za-z0-9@._%+-])[A-Z]{{0,3}}+[0-9](?:[ ()./-]{{0,2}}+[0-9]){{6,}}+(?![A-Za-z0-9])|{_SPELT}"
 
+#: What ends a context: words before an identifier do not introduce what follows it.
+_IDENTIFIER = rf"{_PATTERNS['email']}|{_PATTERNS['ip']}|{_CANDIDATE}"
+_MARK = "\u0001"
+
 ROUNDS = 3
 MIN_CONFIDENCE = 0.8
 MIN_SUPPORT = 5
@@ -80,26 +84,38 @@ def seed_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(F.when(needs[k], _seeds_of(text, k)).otherwise(none) for k in _PATTERNS)))
 
 
+def _context_words(text: Column) -> Column:
+    """The words that contexts consist of, in lower case, and a mark for each identifier.
+
+    Words are letters only; short numbers between them count as nothing.
+    """
+    plain = F.lower(F.regexp_replace(text, _IDENTIFIER, f" {_MARK} "))
+    return F.filter(F.split(plain, rf"[^\p{{L}}{_MARK}]+"), lambda word: word != "")
+
+
 def _with_contexts(text: Column, spans: Column) -> Column:
-    """Add to each span the two words before it."""
+    """Add to each span the two words before it, if no other identifier comes between."""
 
     def described(span: Column) -> Column:
         size = F.least(span["start"], F.lit(_CONTEXT_CHARS))
-        before = F.lower(F.substring(text, span["start"] - size + 1, size))
-        words = F.filter(F.split(before, r"[^\p{L}]+"), lambda w: w != "")
-        return span.withField("context", F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " ")))
+        words = _context_words(F.substring(text, span["start"] - size + 1, size))
+        words = F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
+        return span.withField("context", F.when(~words.contains(_MARK), words))
 
     return F.transform(spans, described)
 
 
 def _before_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """How often each of the contexts stands before an ordinary word, over all texts."""
-    plain = F.regexp_replace("text", rf"{_PATTERNS['email']}|{_SPELT}", " 0 ")
-    words = texts.filter("text is not null").select(F.split(F.lower(plain), r"[^\p{L}\p{N}]+").alias("a"))
+    """How often each of the contexts stands before an ordinary word, over all texts.
+
+    Word pairs are counted before they meet the contexts, under a 64-bit hash.
+    """
+    words = texts.filter("text is not null").select(_context_words(F.col("text")).alias("a"))
     words = words.select("a", F.slice("a", 2, F.size("a")).alias("b"), F.slice("a", 3, F.size("a")).alias("c"))
-    follows = words.select(F.inline(F.arrays_zip("a", "b", "c"))).select(F.concat_ws(" ", "a", "b").alias("context"), "c")
-    return (follows.join(contexts, "context", "left_semi").filter(F.col("c").rlike(r"^\p{L}+$"))
-            .groupBy("context").agg(F.count("*").alias("ordinary")))
+    follows = words.select(F.inline(F.arrays_zip("a", "b", "c"))).filter(
+        F.col("c").isNotNull() & ~F.lit(_MARK).isin(F.col("a"), F.col("b"), F.col("c")))
+    counted = follows.groupBy(F.xxhash64(F.concat_ws(" ", "a", "b")).alias("pair")).agg(F.count("*").alias("ordinary"))
+    return contexts.join(counted, F.xxhash64("context") == F.col("pair")).select("context", "ordinary")
 
 
 def _contexts(found: DataFrame, texts: DataFrame, rounds: int, min_support: int) -> DataFrame:

@@ -35,6 +35,8 @@ from tripmart.session import new_output_dir
 
 #: Parts of the pairs, by the first tokenizer's id.  One task merges a part; larger corpora can take more.
 PARTS = 16
+#: Texts whose pairs are counted together before they are spilled.
+BLOCK_BYTES = 2 << 20
 #: Runs merged at once.
 FAN_IN = 64
 _ID_BITS, _ROW_BITS = 22, 20
@@ -134,9 +136,10 @@ class Alignment:
                 break
             texts = pc.if_else(pa.array(wrong), none, texts)
         self.a_ends, self.b_ends = np.cumsum(first.lengths[self.a]), np.cumsum(second.lengths[self.b])
-        self.groups = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
-        # Each overlap of two tokens ends where one of them does.
-        self.links = np.union1d(self.a_ends, self.b_ends)
+        ends = np.sort(np.concatenate([self.a_ends, self.b_ends]), kind="stable")
+        again = np.diff(ends, prepend=-1) == 0
+        self.groups = ends[again]
+        self.links = ends[~again]  # each overlap of two tokens ends where one of them does
         self.text_ends = np.concatenate([[0], self.a_ends])[self.a_at[1:]]
 
     def per_text(self, ends: np.ndarray) -> np.ndarray:
@@ -160,7 +163,9 @@ class Alignment:
         """Linked pairs of ids in order, each with a text and the number of its links there."""
         text = np.searchsorted(self.text_ends, self.links)
         a, b = (ids[np.searchsorted(ends, self.links)].astype(np.int64) for ids, ends in ((self.a, self.a_ends), (self.b, self.b_ends)))
-        keys, links = np.unique((a << _ID_BITS | b) << _ROW_BITS | text, return_counts=True)
+        keys = np.sort((a << _ID_BITS | b) << _ROW_BITS | text)
+        begins = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, links = keys[begins], np.diff(begins, append=len(keys))
         return keys >> _ROW_BITS, (keys & (1 << _ROW_BITS) - 1).astype(np.int32), links.astype(np.int32)
 
 
@@ -222,7 +227,7 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes, parts: in
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_level_tokenizer(shared.value[0]), piece_tokenizer(shared.value[1])
         block = TaskContext.get().partitionId() << 33
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=BLOCK_BYTES):
             aligned = Alignment(batch.column("text"), first, second)
             columns = {"doc_id": batch.column("doc_id"), "block": np.full(batch.num_rows, block), "row": np.arange(batch.num_rows),
                        "n_a": np.diff(aligned.a_at), "n_b": np.diff(aligned.b_at), "n_groups": aligned.per_text(aligned.groups),
