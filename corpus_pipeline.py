@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.decontamination import drop_contaminated
 from tripmart.llm.jaccard_join import one_of_each_group
-from tripmart.llm.language_id import drop_unidentified, fit_language_model
+from tripmart.llm.language_id import fit_language_model, keep_identified
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.pii import mask_personal_data
 from tripmart.llm.queries import tokenizer_definition
@@ -19,8 +19,8 @@ from tripmart.session import new_output_dir
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language."""
-    return drop_unidentified(docs, fit_language_model(docs))
+    """Drop documents that are in no language, and name the language of those without a label."""
+    return keep_identified(docs, fit_language_model(docs))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
