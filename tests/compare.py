@@ -42,7 +42,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return str(v)
     if isinstance(v, (list, tuple)):
@@ -53,11 +53,21 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    """Sorts rows; doubles by six digits, so that those that count as equal meet."""
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    """Equal values; doubles may differ by a billionth."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, drop: tuple[str, ...] = ()) -> None:
-    """Assert equal column names, types and rows (as multisets; doubles to 9 digits)."""
+    """Assert equal column names, types and rows (as multisets; doubles to a billionth)."""
     rel = con.sql(sql)
     duck_cols = [c for c in rel.columns if c not in drop]
     duck_types = {c: _spark_type(str(t)) for c, t in zip(rel.columns, rel.types)}
@@ -71,4 +81,4 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, drop: tuple[str,
     want = sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=_key)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} sql {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first differing row:\n spark {g}\n sql   {w}"
+        assert _same(g, w), f"first differing row:\n spark {g}\n sql   {w}"

@@ -19,10 +19,18 @@ from tripmart.operators.redeliveries import redelivery_changes
 from tripmart.plans.backfill import monthly_test_outcomes
 from tripmart.plans.model_jobs import seasonal_naive_forecast
 from tripmart.schemas import GREEN_SOURCE_COLUMNS
-from tripmart.streaming.fact_stream import announce_deliveries, read_stream_fact, run_fact_stream
+from tripmart.operators.facts import fact_trips
+from tripmart.operators.marts import agg_daily_zone
+from tripmart.operators.quality import quality_flags, trip_metrics
+from tripmart.operators.staging import stg_yellow_trips
+from tripmart.sources.raw import current_raw_rows
+from tripmart.streaming.fact_stream import (announce_deliveries, follow_deliveries, laid_out_by_delivery, read_stream_fact,
+                                            run_fact_stream)
+from tripmart.streaming.warehouse_stream import read_warehouse_daily, read_warehouse_fact, run_warehouse_stream
 
 JANUARY = "landing/f/yellow/yellow_tripdata_2025-01.parquet"
 FEBRUARY = "landing/f/yellow/yellow_tripdata_2025-02.parquet"
+MARCH = "landing/f/yellow/yellow_tripdata_2025-03.parquet"
 
 
 def _yellow(spark, rows):
@@ -132,3 +140,50 @@ def test_daily_series_reports_a_gap_and_feeds_the_naive_forecast(spark):
     assert tuple(naive[0]) == (dt.date(2025, 11, 1), 131, 124, 7) and len(naive) == 9
     with pytest.raises(ValueError, match="2025-10-05"):
         features.daily_demand_series(mart.filter("trip_count != 104"))
+
+
+def test_deliveries_that_land_between_announced_ones_are_applied_once(spark, tmp_path):
+    trips = _yellow(spark, [(JANUARY, 1, 1, 1.0), (JANUARY, 2, 2, 1.0), (FEBRUARY, 3, 3, 1.0)])
+    log = _deliveries(spark, [(1, JANUARY, True), (2, JANUARY, True), (3, FEBRUARY, True)])
+    seen = []
+    for known in (log.filter("delivery_id != 2"), log, log):
+        announce_deliveries(known, f"{tmp_path}/announced")
+        follow_deliveries(spark, f"{tmp_path}/announced", f"{tmp_path}/checkpoint", lambda entry, _: seen.append(entry.first()["delivery_id"]))
+    assert seen == [1, 3, 2]
+    assert laid_out_by_delivery(trips, f"{tmp_path}/trips").filter("delivery_id = 2").count() == 1
+
+
+@pytest.mark.parametrize("stops", [[], [(0, "clean"), (1, "fact"), (2, "daily"), (3, "clean"), (4, "days")]])
+def test_streamed_warehouse_equals_a_rebuild(spark, tmp_path, stops):
+    day = 24 * 60
+    trips = _yellow(spark, [
+        (JANUARY, 1, 0, 1.0), (JANUARY, 1, 1, 2.0), (JANUARY, 1, 1, None), (JANUARY, 1, day, 3.0),  # corrected by delivery 4
+        (FEBRUARY, 2, 2 * day, 1.0), (FEBRUARY, 2, 0, 5.0),  # a late trip; withdrawn by delivery 5
+        (JANUARY, 4, 0, 9.0), (JANUARY, 4, 3 * day, 1.0), (MARCH, 6, 0, 1.0), (JANUARY, 3, 7, 1.0)])
+    # Delivery 3 landed before delivery 4 but is announced after it: it must not replace the correction.
+    log = _deliveries(spark, [(8, MARCH, True), (1, JANUARY, True), (2, FEBRUARY, True), (3, JANUARY, True), (4, JANUARY, True), (9, MARCH, False),
+                              (5, FEBRUARY, True), (6, MARCH, True)])
+    zones = spark.createDataFrame([(1, "A", "a", "x")], "location_id int, borough string, zone string, service_zone string")
+    tables = {"yellow": laid_out_by_delivery(trips, f"{tmp_path}/trips"), "green": _green(spark)}
+    stops = list(stops)
+
+    def stop(batch_id, step):
+        if stops and stops[0] == (batch_id, step):
+            stops.pop(0)
+            raise RuntimeError("stopped on purpose")
+
+    for announced in (log.filter("delivery_id in (8, 1, 2, 4)"), log):
+        announce_deliveries(announced, f"{tmp_path}/announced")
+        while True:
+            try:
+                run_warehouse_stream(spark, f"{tmp_path}/announced", tables, zones, f"{tmp_path}/tables", f"{tmp_path}/checkpoint", stop)
+                break
+            except Exception as error:
+                assert "stopped on purpose" in str(error)
+        current = current_raw_rows(trips, announced, "yellow")
+        flagged = quality_flags(trip_metrics(stg_yellow_trips(current)))
+        fact = fact_trips(flagged)
+        for got, want in ((read_warehouse_fact(spark, f"{tmp_path}/tables"), fact),
+                          (read_warehouse_daily(spark, f"{tmp_path}/tables"), agg_daily_zone(fact, zones))):
+            assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+    assert not stops and fact.count() == 3

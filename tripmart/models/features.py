@@ -15,6 +15,7 @@ FARE_NUMERIC = ("pickup_hour", "day_of_week", "month", "trip_distance", "trip_du
 FARE_CATEGORICAL = ("taxi_type", "pu_borough", "do_borough", "is_cbd_trip")
 TIP_NUMERIC = FARE_NUMERIC + ("fare_amount",)
 DEMAND_FEATURES = ("day_of_week", "month", "lag_1", "lag_7", "roll_mean_7", "roll_mean_28")
+HOURLY_DEMAND_FEATURES = ("day_1", "day_7", "day_14", "day_21", "day_28", "mean_7", "mean_28")
 TEST_CUTOFF = "2025-11-01"
 
 
@@ -194,3 +195,32 @@ def demand_features(series: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
         "trips",
     )
     return out.dropna(subset=["lag_1", "lag_7", "roll_mean_7", "roll_mean_28"])
+
+
+def hourly_borough_demand(hourly_demand: DataFrame, fleet: str = "yellow", start: str = "2025-01-01",
+                          end: str = "2025-12-31") -> DataFrame:
+    """Trips of one fleet per pickup borough and hour, for every hour from ``start`` to ``end``.
+
+    An hour without trips has 0.  Boroughs are those with any trip in the range; trips
+    without a borough are left out.
+    """
+    days = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    trips = (hourly_demand.filter((F.col("taxi_type") == fleet) & F.col("pickup_date").between(*days) & F.col("borough").isNotNull())
+             .groupBy("borough", "pickup_date", "pickup_hour").agg(F.sum("trip_count").alias("trips")))
+    hours = (trips.select("borough").distinct().withColumn("pickup_date", F.explode(F.sequence(*days)))
+             .withColumn("pickup_hour", F.explode(F.sequence(F.lit(0), F.lit(23)))))
+    return hours.join(trips, ["borough", "pickup_date", "pickup_hour"], "left").withColumn(
+        "trips", F.coalesce("trips", F.lit(0)).cast("bigint"))
+
+
+def hourly_demand_features(series: DataFrame) -> DataFrame:
+    """What was known the day before about each borough and hour.
+
+    ``day_n`` is the same hour's trips n days before, ``mean_n`` their mean over the
+    previous n days; null where the series does not reach back that far.  ``series`` has
+    a row for every day, so n rows are n days.
+    """
+    w = Window.partitionBy("borough", "pickup_hour").orderBy("pickup_date")
+    past = {f"day_{n}": F.lag("trips", n).over(w) for n in (1, 7, 14, 21, 28)}
+    means = {f"mean_{n}": F.when(F.lag("trips", n).over(w).isNotNull(), F.avg("trips").over(w.rowsBetween(-n, -1))) for n in (7, 28)}
+    return series.withColumns(past | means)

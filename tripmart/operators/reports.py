@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import pct_half_up, ratio, weekday_sunday0
+from tripmart.functions import pct_half_up, quotient_half_up, ratio, weekday_sunday0
 from tripmart.schemas import PAYMENT_LABELS
 
 YEAR_START, YEAR_END = "2025-01-01", "2025-12-31"
@@ -164,8 +164,8 @@ def payment_mix(fact: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"))
     )
     fleet_total = F.sum("trips").over(Window.partitionBy("taxi_type"))
-    return counts.select(
-        "payment_label", "taxi_type", F.round(ratio("trips", fleet_total) * 100, 1).alias("share_pct")
+    return counts.withColumn("total", fleet_total).select(
+        "payment_label", "taxi_type", quotient_half_up("trips", "total", 1, scale_by=100).alias("share_pct")
     )
 
 

@@ -134,3 +134,22 @@ def demand_gbt_forecast(features: DataFrame, cutoff: str = feat.TEST_CUTOFF,
     importances = reg.feature_importance(spark, model, list(feat.DEMAND_FEATURES), len(feat.DEMAND_FEATURES),
                                          "demand_gbt")
     return DemandRun(out, metrics, importances)
+
+
+def hourly_demand_forecast(hourly_demand: DataFrame, cutoff: str = feat.TEST_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """One-day-ahead forecasts per borough and hour from ``cutoff`` on, and their errors per borough.
+
+    One linear model over the series of all boroughs learns from the hours before
+    ``cutoff``.  A forecast uses only trips of earlier days and is never negative;
+    ``naive`` repeats the same hour of the week before.
+    """
+    features = stored(feat.hourly_demand_features(feat.hourly_borough_demand(hourly_demand)), "hourly-demand")
+    known = F.col("pickup_date") < F.to_date(F.lit(cutoff))
+    design = feat.OneHotDesign(feat.HOURLY_DEMAND_FEATURES, ())
+    fit = reg.fit_least_squares(features.filter(known).dropna(), design, "trips")
+    forecast = features.filter(~known).select(
+        "borough", "pickup_date", "pickup_hour", "trips", F.col("day_7").alias("naive"),
+        F.greatest(F.lit(0.0), fit.predict(design.columns())).alias("prediction"))
+    errors = forecast.groupBy("borough").agg(
+        *(F.avg(F.abs(F.col("trips") - F.col(c))).alias(f"{name}_mae") for name, c in (("model", "prediction"), ("naive", "naive"))))
+    return forecast, errors

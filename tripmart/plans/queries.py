@@ -26,6 +26,7 @@ from tripmart.session import new_output_dir
 from tripmart.sources import deliveries as _deliveries
 from tripmart.sources.raw import ingest_raw as _ingest_raw
 from tripmart.streaming import fact_stream as _stream
+from tripmart.streaming.warehouse_stream import read_warehouse_daily, run_warehouse_stream
 
 
 # ------------------------------------------------------------------ sources
@@ -447,6 +448,17 @@ def demand_gbt_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _jobs.demand_gbt_forecast(demand_features(spark, tables_dir)).daily
 
 
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow trips per pickup borough and hour, forecast one day ahead for November and December.
+
+    The mean absolute errors per borough are stored beside the forecast.
+    """
+    forecast, errors = _jobs.hourly_demand_forecast(Warehouse(spark, tables_dir).hourly_demand)
+    out = new_output_dir(spark, "hourly-forecast")
+    errors.write.parquet(f"{out}/errors")
+    return forecast
+
+
 def fare_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fare scorecard: mean, linear and boosted trees.
 
@@ -567,15 +579,28 @@ def economics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
+def _landed_trips(w: Warehouse, out: str) -> dict[str, DataFrame]:
+    """The trip tables with one folder per delivery, as files land."""
+    return {fleet: _stream.laid_out_by_delivery(w.trips(fleet), f"{out}/{fleet}") for fleet in ("yellow", "green")}
+
+
 def _stream_fact(spark: SparkSession, tables_dir: str) -> str:
     w = Warehouse(spark, tables_dir)
     out = new_output_dir(spark, "stream")
     _stream.announce_deliveries(w.deliveries, f"{out}/announced")
-    _stream.run_fact_stream(spark, f"{out}/announced", {f: w.trips(f) for f in ("yellow", "green")}, f"{out}/fact",
-                            f"{out}/checkpoint")
+    _stream.run_fact_stream(spark, f"{out}/announced", _landed_trips(w, out), f"{out}/fact", f"{out}/checkpoint")
     return f"{out}/fact"
 
 
+def warehouse_delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily zone mart after streaming every delivery, with corrected, withdrawn and late files applied in full."""
+    w = Warehouse(spark, tables_dir)
+    out = new_output_dir(spark, "warehouse-stream")
+    _stream.announce_deliveries(w.deliveries, f"{out}/announced")
+    run_warehouse_stream(spark, f"{out}/announced", _landed_trips(w, out), w.zones, f"{out}/tables", f"{out}/checkpoint")
+    return read_warehouse_daily(spark, f"{out}/tables")
+
+
 def fact_trips_delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after streaming every accepted delivery in arrival order."""
     return _stream.read_stream_fact(spark, _stream_fact(spark, tables_dir))
