@@ -17,10 +17,18 @@ from tripmart.session import checkpointed
 MAX_STEPS = 200
 
 
-def _star(edges: DataFrame) -> DataFrame:
-    """Link each node ``a`` and its neighbours ``b`` to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    return edges.join(least, "a")
+def _step(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step; every edge turns into one other edge.
+
+    ``moved`` tells whether an edge changed in either.
+    """
+    least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+    # Large star: what hangs on a node hangs on that node's smallest neighbour instead.
+    large = edges.join(least, "b", "left").select("a", F.coalesce("m", "b").alias("b"), F.col("m").isNotNull().alias("up"))
+    # Small star: of a node's smaller neighbours all others hang on the smallest.
+    least = large.groupBy("a").agg(F.min("b").alias("m"))
+    return large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                         F.col("m").alias("b"), (F.col("up") | (F.col("b") != F.col("m"))).alias("moved"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,20 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     count in both directions; repeated edges, loops and nulls change nothing.
     Nodes without an edge to another node are not listed.
     """
-    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = checkpointed(edges)
-    before = None
+    edges = checkpointed(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     for _ in range(MAX_STEPS):
-        both = edges.union(edges.select("b", "a"))
-        large = _star(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.filter("a != b").distinct()
-        starred = _star(large)
-        small = (starred.select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(starred.select("a", F.col("m").alias("b"))))
-        edges = checkpointed(small.filter("a != b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            least = edges.select("b", F.col("b").alias("component")).distinct()
-            return edges.union(least).toDF("node", "component")
-        before = now
+        edges = checkpointed(_step(edges))
+        if edges.filter("moved").isEmpty():
+            ends = F.explode(F.array("a", "b")).alias("node")
+            return edges.select(ends, F.col("b").alias("component")).distinct()
     raise RuntimeError(f"components did not settle in {MAX_STEPS} steps")
