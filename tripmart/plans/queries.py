@@ -21,7 +21,8 @@ from tripmart.operators import redeliveries as _redeliveries
 from tripmart.plans import model_jobs as _jobs
 from tripmart.operators.quality import trip_metrics as _trip_metrics
 from tripmart.plans.layers import Warehouse, read_table, stored
-from tripmart.plans.warehouse_jobs import WarehouseTables, data_tests as _data_tests, read_fact, reconcile, write_fact
+from tripmart.plans.data_tests import data_tests as _data_tests
+from tripmart.plans.warehouse_jobs import read_fact, reconcile, write_fact
 from tripmart.session import new_output_dir
 from tripmart.sources import deliveries as _deliveries
 from tripmart.sources.raw import ingest_raw as _ingest_raw
@@ -188,18 +189,7 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eighteen data tests over the warehouse derived from the tables."""
     w = Warehouse(spark, tables_dir)
-    return _data_tests(
-        WarehouseTables(
-            stg_yellow=w.stg_yellow,
-            stg_green=w.stg_green,
-            flagged=w.flagged,
-            zone_lookup=w.zone_lookup,
-            dim_zone=w.dim_zone,
-            dim_date=w.dim_date,
-            fact=w.fact,
-            rejected=w.rejected,
-        )
-    )
+    return _data_tests(w.raw("yellow"), w.raw("green"), w.zone_lookup, w.dim_zone, w.dim_date)
 
 
 def warehouse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -559,12 +549,11 @@ def monthly_test_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_trips_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after appending 2025 month by month with the strict pickup cutoff."""
-    from tripmart.plans.backfill import monthly_backfill as _backfill
+    from tripmart.plans.backfill import incremental_fact
 
     w = Warehouse(spark, tables_dir)
-    out = new_output_dir(spark, "backfill")
-    _backfill(spark, {"yellow": w.trips("yellow"), "green": w.trips("green")}, w.deliveries, w.zone_lookup, out)
-    return read_fact(spark, f"{out}/warehouse/fact_trips")
+    return incremental_fact(spark, {"yellow": w.trips("yellow"), "green": w.trips("green")}, w.deliveries,
+                            new_output_dir(spark, "incremental"))
 
 
 def economics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
