@@ -5,9 +5,12 @@ The rows here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tripmart.functions import nan_to_null
+from tripmart.models.features import daily_demand_series
 from tripmart.operators.facts import dedupe_trips
 from tripmart.plans.layers import Warehouse
 from tripmart.schemas import FACT_COLUMNS
@@ -26,3 +29,10 @@ def test_wide_trip_rows_run_as_compiled_code(spark):
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
     row = spark.sql("select double('NaN') a, 1.5D b, double(null) c").select(*[nan_to_null(c).alias(c) for c in "abc"])
     assert tuple(row.first()) == (None, 1.5, None)
+
+
+def test_the_daily_series_is_computed_once(spark):
+    mart = spark.createDataFrame([("yellow", dt.date(2025, 1, d), d) for d in (1, 2, 2, 3)], "taxi_type string, pickup_date date, trip_count bigint")
+    series = daily_demand_series(mart)
+    assert "Aggregate" not in series._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, series.collect())) == [(dt.date(2025, 1, 1), 1), (dt.date(2025, 1, 2), 4), (dt.date(2025, 1, 3), 3)]
