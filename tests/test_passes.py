@@ -36,3 +36,11 @@ def test_the_daily_series_is_computed_once(spark):
     series = daily_demand_series(mart)
     assert "Aggregate" not in series._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(tuple, series.collect())) == [(dt.date(2025, 1, 1), 1), (dt.date(2025, 1, 2), 4), (dt.date(2025, 1, 3), 3)]
+
+
+def test_a_batch_reads_only_the_cutoff_before_it(spark, tmp_path):
+    for batch in (0, 1):
+        at = spark.createDataFrame([(dt.datetime(2025, 1, 1 + batch),)], "max_pickup timestamp_ntz")
+        at.write.parquet(f"{tmp_path}/_cutoffs/batch_id={batch}")
+    (tmp_path / "_cutoffs/batch_id=0/broken.parquet").write_text("broken on purpose for this test")
+    assert cutoff_before(spark, str(tmp_path), 2) == dt.datetime(2025, 1, 2)
