@@ -1,4 +1,4 @@
-"""Jobs read their input once, in code that the JVM compiles.
+"""Jobs read their input once, in code that the JVM compiles, and leave no shuffle files behind.
 
 The rows here are made up for the tests.
 """
@@ -6,6 +6,7 @@ The rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tripmart.models.features import daily_demand_series
 from tripmart.operators.facts import dedupe_trips
 from tripmart.plans.layers import Warehouse
 from tripmart.schemas import FACT_COLUMNS
+from tripmart.session import free_shuffles
 from tripmart.streaming.fact_stream import cutoff_before
 
 
@@ -44,3 +46,20 @@ def test_a_batch_reads_only_the_cutoff_before_it(spark, tmp_path):
         at.write.parquet(f"{tmp_path}/_cutoffs/batch_id={batch}")
     (tmp_path / "_cutoffs/batch_id=0/broken.parquet").write_text("broken on purpose for this test")
     assert cutoff_before(spark, str(tmp_path), 2) == dt.datetime(2025, 1, 2)
+
+
+def test_shuffle_files_of_ended_queries_go(spark):
+    def files() -> set[str]:
+        manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in manager.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = files()
+    spark.range(1000).repartition(7).write.format("noop").mode("overwrite").save()
+    left = files() - before
+    assert left
+    free_shuffles(spark)
+    for _ in range(100):
+        if not left & files():
+            return
+        time.sleep(0.1)
+    raise AssertionError("shuffle files are still there")
