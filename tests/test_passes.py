@@ -11,11 +11,12 @@ import time
 from pyspark.sql import functions as F
 
 from tripmart.functions import nan_to_null
+from tripmart.llm import jaccard_join
 from tripmart.models.features import daily_demand_series
 from tripmart.operators.facts import dedupe_trips
 from tripmart.plans.layers import Warehouse
 from tripmart.schemas import FACT_COLUMNS
-from tripmart.session import free_shuffles
+from tripmart.session import WorkTables, free_shuffles, shared_dir
 from tripmart.streaming.fact_stream import cutoff_before
 
 
@@ -63,3 +64,33 @@ def test_shuffle_files_of_ended_queries_go(spark):
             return
         time.sleep(0.1)
     raise AssertionError("shuffle files are still there")
+
+
+def test_near_duplicates_are_the_same_in_portions_and_leave_little(spark, monkeypatch):
+    def stored() -> set[str]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/tripmart")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return {str(f.getPath().getName()) for f in files.listStatus(path)} if files.exists(path) else set()
+
+    texts = [" ".join(f"w{(k // 3 * 50 + j) % 997}" for j in range(40 + k % 3)) for k in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = sorted(map(tuple, jaccard_join.similar_documents(documents).collect()))
+    monkeypatch.setattr(jaccard_join, "_PORTION_TOKENS", 100)
+    before = stored()
+    got = sorted(map(tuple, jaccard_join.similar_documents(documents).collect()))
+    assert got == want and len({c for *_, c in got}) == 20
+    assert not [name for name in stored() - before if name.startswith(("shingles", "links"))]
+
+
+def test_only_own_tables_are_removed(spark, tmp_path):
+    tables = WorkTables(spark)
+    own = tables.store("numbers", lambda: spark.range(3), lambda: spark.range(2))
+    spark.range(4).write.parquet(f"{tmp_path}/other")
+    other = spark.read.parquet(f"{tmp_path}/other")
+    assert own.count() == 5
+    tables.remove(other)
+    assert other.count() == 4
+    folder = own.inputFiles()[0].rsplit("/", 1)[0]
+    tables.remove(own)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    assert not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
