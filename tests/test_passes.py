@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tripmart.functions import nan_to_null
+from tripmart.functions import money, nan_to_null
 from tripmart.llm import jaccard_join
 from tripmart.models.features import daily_demand_series
 from tripmart.operators.facts import dedupe_trips
@@ -66,6 +67,17 @@ def test_shuffle_files_of_ended_queries_go(spark):
     raise AssertionError("shuffle files are still there")
 
 
+def test_whole_cents_become_money_without_their_text(spark):
+    values = [0.0, -0.0, 1.005, 2.675, -2.675, 0.1 + 0.2, 12.35, -7.5, 99999999.99, 1e-9, 33.335, float("nan"), None]
+    values += [k / 100 for k in range(-300, 3000, 7)] + [k / 1000 for k in range(-300, 3000, 7)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    got = rows.select(money("v").alias("m"), nan_to_null("v").cast("decimal(10,2)").alias("want"))
+    assert got.schema["m"].dataType.simpleString() == "decimal(10,2)"
+    assert all(r["m"] == r["want"] for r in got.collect())
+    assert rows.select(money("v")).collect()[6][0] == Decimal("12.35")
+    assert "CASE WHEN" in got._jdf.queryExecution().analyzed().toString()
+
+
 def test_near_duplicates_are_the_same_in_portions_and_leave_little(spark, monkeypatch):
     def stored() -> set[str]:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/tripmart")
