@@ -78,6 +78,13 @@ def test_whole_cents_become_money_without_their_text(spark):
     assert "CASE WHEN" in got._jdf.queryExecution().analyzed().toString()
 
 
+def test_a_task_sorts_a_partition_of_bounded_size(spark):
+    Warehouse(spark, "unused")
+    rows = spark.range(1_000_000).select(F.md5(F.col("id").cast("string")).alias("k"))
+    plan = rows.repartition("k")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in plan and int(plan.split("hashpartitioning(k")[1].split(", ")[1].split(")")[0]) >= 1000
+
+
 def test_near_duplicates_are_the_same_in_portions_and_leave_little(spark, monkeypatch):
     def stored() -> set[str]:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/tripmart")
