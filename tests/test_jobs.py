@@ -82,6 +82,19 @@ def test_streamed_deliveries_apply_whole_and_in_order(spark, tmp_path):
         assert len(got) == 31 and got == want
 
 
+def test_later_batches_of_a_stream_compile_nothing_new(spark, tmp_path):
+    trips = _yellow(spark, [(JANUARY, d, 10 * d, 1.0) for d in range(1, 5)])
+    log = _deliveries(spark, [(d, JANUARY, True) for d in range(1, 5)])
+    compiled = spark.sparkContext._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    counts, green = [], _green(spark)
+    other = spark.createDataFrame([(None,) * (len(green.columns) - 1) + (99,)], green.schema)
+    tables = {"yellow": laid_out_by_delivery(trips, f"{tmp_path}/yellow"), "green": laid_out_by_delivery(other, f"{tmp_path}/green")}
+    announce_deliveries(log, f"{tmp_path}/announced")
+    run_fact_stream(spark, f"{tmp_path}/announced", tables, f"{tmp_path}/fact", f"{tmp_path}/checkpoint", lambda batch_id, step: counts.append(compiled.getCount()))
+    assert read_stream_fact(spark, f"{tmp_path}/fact").count() == 4
+    assert len(counts) == 8 and counts[3] == counts[7]
+
+
 def test_later_months_run_after_one_without_a_file(spark, tmp_path):
     green = [f"landing/f/green/green_tripdata_2025-0{m}.parquet" for m in (1, 2)]
     trips = _yellow(spark, [(JANUARY, 1, 0, 1.0), (FEBRUARY, 2, 50, 1.0)])
