@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import money, nan_to_null
 from tripmart.llm import jaccard_join
+from tripmart.llm.components import _step, connected_components
 from tripmart.models.features import daily_demand_series
 from tripmart.operators.facts import dedupe_trips
 from tripmart.plans.layers import Warehouse
@@ -113,3 +114,9 @@ def test_only_own_tables_are_removed(spark, tmp_path):
     tables.remove(own)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     assert not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def test_a_dense_group_soon_has_an_edge_for_each_node(spark):
+    edges = spark.range(40).withColumnRenamed("id", "b").join(spark.range(40).withColumnRenamed("id", "a"), F.expr("a > b"))
+    assert _step(edges).count() < 40
+    assert {tuple(r) for r in connected_components(edges.union(edges)).collect()} == {(n, 0) for n in range(40)}
