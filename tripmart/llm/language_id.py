@@ -31,6 +31,7 @@ UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 500
 BUCKETS = 4096
 _ROWS = 1000
+_COUNTED_ROWS = 250  # texts whose letters are counted at once, about 40 MB
 _LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 
 
@@ -39,6 +40,10 @@ def letter_features(column: pa.Array) -> np.ndarray:
 
     ASCII letters count in lower case; everything else in ASCII is one separator.
     """
+    return np.concatenate([_counted(column.slice(k, _COUNTED_ROWS)) for k in range(0, max(1, len(column)), _COUNTED_ROWS)])
+
+
+def _counted(column: pa.Array) -> np.ndarray:
     flat, offsets = flat_bytes(column)
     text = np.where(_LETTER[flat], LOWER[flat], 32).astype(np.uint64)
     owner, n = owners(np.diff(offsets)), len(column)

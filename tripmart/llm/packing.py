@@ -17,8 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.flat_text import text_slices
-from tripmart.llm.tokens import with_end, word_tokenizer
+from tripmart.llm.tokens import tokenized
 from tripmart.session import new_output_dir
 
 SEQUENCE_TOKENS = 1024
@@ -96,11 +95,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, length: in
               "part long, ids binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, windows = word_tokenizer(shared.value), OpenWindows(length, open_windows)
+        windows = OpenWindows(length, open_windows)
         part, number, key = TaskContext.get().partitionId(), 0, pa.int64()
-        for batch in text_slices(batches):
+        for batch, ids, offsets in tokenized(batches, shared.value, end_id):
             key = batch.column("doc_id").type
-            ids, offsets = with_end(*words.encode(batch.column("text")), end_id)
             full = []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:]):
                 for sequence in windows.add((doc_id, int(b - a)), ids[a:b].copy()):

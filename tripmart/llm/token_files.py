@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.flat_text import text_slices
-from tripmart.llm.tokens import with_end, word_tokenizer
+from tripmart.llm.tokens import tokenized
 
 STRIPE_BYTES = 16 << 20
 INDEX_ROWS = 1000
@@ -36,9 +35,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     key = documents.select("doc_id").schema[0].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, before = word_tokenizer(shared.value), 0
-        for batch in text_slices(batches):
-            ids, offsets = with_end(*words.encode(batch.column("text")), end_id)
+        before = 0
+        for batch, ids, offsets in tokenized(batches, shared.value, end_id):
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(before + offsets[:-1]), lists], ["doc_id", "first", "ids"])

@@ -8,15 +8,18 @@ more often than new ones appear; a worker keeps the ids of those it has seen.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from tripmart.llm.flat_text import RangeHash, byte_table, flat_bytes
+from tripmart.llm.flat_text import RangeHash, byte_table, flat_bytes, text_slices
 
 #: Words that a worker remembers before it starts afresh; about 50 MB.
 REMEMBERED_WORDS = 1_500_000
+#: Text that is cut into words at once; that takes about twenty times its size.
+_SLICE_BYTES = 1 << 20
 _ENCODED_WORDS = 10_000  # at once: the tokenizer's results take about a kilobyte a word
 
 _VISIBLE = np.array([0x20 < b < 0x7F for b in range(256)])
@@ -107,6 +110,17 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
+def tokenized(batches: Iterator[pa.RecordBatch], definition: str,
+              end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches, each with its texts' ids, closed by ``end_id``, and where each text begins.
+
+    Small slices keep a task's memory low, whatever the size of a batch.
+    """
+    words = word_tokenizer(definition)
+    for batch in text_slices(batches, max_bytes=_SLICE_BYTES):
+        yield batch, *with_end(*words.encode(batch.column("text")), end_id)
+
+
 def read_definition(path: str) -> str:
     """A tokenizer file's content, which the driver sends to all workers."""
     with open(path, encoding="utf-8") as file:
