@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from tripmart.models.features import OneHotDesign, demand_features
-from tripmart.models.regression import fit_least_squares, regression_metrics, residual_histogram
+from tripmart.models.regression import _boosting_partitions, fit_least_squares, regression_metrics, residual_histogram
 from tripmart.plans.model_jobs import hourly_demand_forecast
 
 
@@ -96,3 +96,8 @@ def test_hourly_forecast_covers_every_hour_and_looks_only_back(spark):
     assert sum((r.trips - r.prediction) ** 2 for r in first.values()) < sum((r.trips - r.naive) ** 2 for r in first.values())
     assert all(abs(r.prediction - second[k].prediction) < 1e-6 for k, r in first.items() if k[1] <= dt.date(2025, 12, 1))
     assert {r.borough: r.model_mae < r.naive_mae for r in runs[0][1].collect()} == {"A": True, "N/A": True}
+
+
+def test_boosting_partitions_fill_whole_turns_of_the_cores():
+    million = 1_000_000
+    assert [_boosting_partitions(n, 12) for n in (0, 300_000, 3 * million, 3_400_000, 6_100_000, 34 * million)] == [1, 2, 12, 12, 24, 132]
